@@ -24,6 +24,7 @@ from storelens.schema import EXPORT_CSV_COLUMNS, EXPORT_CSV_HEADER_LINE
 
 _BOM = "\ufeff"
 _CHUNK_FILES = 256
+_EMPTY_MARK = "\u0000"
 
 RECORD_FIELDS = [T.StructField(c, T.StringType()) for c in EXPORT_CSV_COLUMNS]
 RAW_RECORD_SCHEMA = T.StructType(
@@ -152,12 +153,22 @@ def csv_sink(df: DataFrame, path: str) -> None:
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed, quoted CSV output (fields may span lines).
 
-    Without a schema every column is read as text.  A multi-line CSV file
-    cannot be split, so each file is read by one task.
+    Without a schema every column is read as text.  An unquoted empty field
+    is NULL and a quoted one (``""``) the empty string: Spark reads both as
+    NULL by default, so quoted empties are read as a NUL marker and mapped
+    back (a field holding exactly one NUL character would read as empty).
+    A multi-line CSV file cannot be split, so each file is read by one task.
     """
-    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true")
+    reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY_MARK)
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
     else:
         reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    fixed = [
+        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, T.StringType)
+        else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*fixed)
