@@ -192,7 +192,7 @@ LEFT JOIN (SELECT batch_id, count(*) AS n_rows, count(DISTINCT record_id) AS n_r
 APP_CRAWL_HISTORY = f"""WITH {DISTINCT_RECORDS}
 SELECT app_id, count(*) AS n_records, min(crawled_at) AS first_crawled_at,
   max(crawled_at) AS last_crawled_at, max({_num('peak_ccu')}) AS max_peak_ccu,
-  arg_max(name, (crawled_at, record_id)) AS latest_name
+  arg_max_null(name, (crawled_at, record_id)) AS latest_name
 FROM distinct_records GROUP BY app_id"""
 
 QUARANTINE_REJECTED_RECORDS = f"""WITH {DISTINCT_RECORDS},
