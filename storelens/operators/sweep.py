@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.schema import PROFILES
+from storelens.sources.files import work_dir
 
 QUANTILE = 0.85
 
@@ -57,7 +58,12 @@ def _asof_below(table: DataFrame, probes: DataFrame, key: str, payload: list[str
 
 def _value_at_rank(table: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe (k, pair_id, which, rank): the smallest peak v of level k
-    whose cumulative count reaches ``rank``."""
+    whose cumulative count reaches ``rank``.
+
+    Rows are walked in descending cumulative count (table rows before probes
+    on ties), so the answer is the last table value seen before the probe: a
+    running frame that Spark evaluates incrementally.
+    """
     t = table.select(
         "k", F.col("cum_all").alias("_key"), F.lit(1).alias("_kind"),
         F.lit(None).cast("long").alias("pair_id"), F.lit(None).cast("string").alias("which"), "v",
@@ -66,9 +72,13 @@ def _value_at_rank(table: DataFrame, probes: DataFrame) -> DataFrame:
         "k", F.col("rank").alias("_key"), F.lit(0).alias("_kind"), "pair_id", "which",
         F.lit(None).cast("double").alias("v"),
     )
-    w = Window.partitionBy("k").orderBy("_key", "_kind").rowsBetween(0, Window.unboundedFollowing)
+    w = (
+        Window.partitionBy("k")
+        .orderBy(F.col("_key").desc(), F.col("_kind").desc())
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     u = t.unionByName(p)
-    looked = u.select("_kind", "pair_id", "which", F.first("v", ignorenulls=True).over(w).alias("v"))
+    looked = u.select("_kind", "pair_id", "which", F.last("v", ignorenulls=True).over(w).alias("v"))
     return looked.where(F.col("_kind") == 0).drop("_kind")
 
 
@@ -113,8 +123,12 @@ def profile_threshold_sweep(
         F.sum("n_hi").over(w_cum).alias("cum_hi"),
         F.sum("n_lo").over(w_cum).alias("cum_lo"),
     )
-    totals = per_level.groupBy("k").agg(
-        F.sum("n_all").alias("tot_all"), F.sum("n_hi").alias("tot_hi"), F.sum("n_lo").alias("tot_lo")
+    # The cumulative table (levels x distinct peak values) is read by three
+    # look-ups; a reliable checkpoint keeps them from replaying the catalog.
+    work_dir(cum.sparkSession)
+    cum = cum.checkpoint(eager=True)
+    totals = cum.groupBy("k").agg(
+        F.max("cum_all").alias("tot_all"), F.max("cum_hi").alias("tot_hi"), F.max("cum_lo").alias("tot_lo")
     )
 
     keyed = pairs.select(
