@@ -23,7 +23,7 @@ from storelens.operators.sweep import profile_threshold_sweep as sweep
 from storelens.plans import analyses
 from storelens.plans.incremental import incremental_clean
 from storelens.sources import csv_export
-from storelens.sources.files import output_path, source_key
+from storelens.sources.files import output_path
 from storelens.sources.parquet import materialize_if_absent, parquet_scan, parquet_sink
 from storelens.sources.tables import read_table
 
@@ -177,8 +177,8 @@ def current_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     The part written for this source replaces itself on a rerun, and the
     merge keeps the latest crawl per app whatever the order of parts.
     """
-    table = LatestTable(spark, output_path(spark, "current_catalog"), "app_id", LATEST_ORDER)
-    table.merge(_catalog(spark, folder), part=source_key(folder))
+    table = LatestTable(spark, output_path(spark, "current_catalog", folder), "app_id", LATEST_ORDER)
+    table.merge(_catalog(spark, folder), part="export")
     return table.read()
 
 
