@@ -23,9 +23,9 @@ from storelens.operators.sweep import profile_threshold_sweep as sweep
 from storelens.plans import analyses
 from storelens.plans.incremental import incremental_clean
 from storelens.sources import csv_export
-from storelens.sources.files import output_path
+from storelens.sources.files import input_fingerprint, output_path
 from storelens.sources.parquet import materialize_if_absent, parquet_scan, parquet_sink
-from storelens.sources.tables import read_table
+from storelens.sources.tables import read_table, table_path
 
 LATEST_ORDER = ("crawled_at", "record_id")
 DEFAULT_AS_OF = dt.datetime(2025, 7, 1)
@@ -36,7 +36,16 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_catalog(_raw(spark, folder))
+    """The clean catalog of ``folder``, cleaned once per version of the export.
+
+    Stored under the work folder keyed by a fingerprint of the export's files,
+    so every analysis reads typed, de-duplicated Parquet instead of cleaning
+    the raw export again, and a changed export is cleaned afresh.
+    """
+    source = table_path(folder, "app_snapshots")
+    path = f"{output_path(spark, 'catalog_versions', folder)}/{input_fingerprint(spark, source)}"
+    catalog, _ = materialize_if_absent(spark, path, lambda: cleaning.clean_catalog(_raw(spark, folder)))
+    return catalog
 
 
 def _current(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,7 +105,7 @@ def derived_metrics(spark: SparkSession, folder: str) -> DataFrame:
 def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the export and write the catalog as Parquet, replacing earlier output."""
     path = output_path(spark, "clean_catalog", folder)
-    parquet_sink(_catalog(spark, folder), path)
+    parquet_sink(cleaning.clean_catalog(_raw(spark, folder)), path)
     return parquet_scan(spark, path)
 
 
@@ -106,7 +115,9 @@ def catalog_store_path(spark: SparkSession, folder: str) -> str:
 
 def build_catalog_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """Load the stored clean catalog, building it only when no complete copy exists."""
-    df, _ = materialize_if_absent(spark, catalog_store_path(spark, folder), lambda: _catalog(spark, folder))
+    df, _ = materialize_if_absent(
+        spark, catalog_store_path(spark, folder), lambda: cleaning.clean_catalog(_raw(spark, folder))
+    )
     return df
 
 
@@ -178,7 +189,7 @@ def current_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     merge keeps the latest crawl per app whatever the order of parts.
     """
     table = LatestTable(spark, output_path(spark, "current_catalog", folder), "app_id", LATEST_ORDER)
-    table.merge(_catalog(spark, folder), part="export")
+    table.merge(cleaning.clean_catalog(_raw(spark, folder)), part="export")
     return table.read()
 
 

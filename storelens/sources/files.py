@@ -45,6 +45,21 @@ def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]
     return sorted(out)
 
 
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """A short hash of every file under ``path``: name, length and modification time.
+
+    Changes whenever a file is added, replaced or removed, so outputs keyed by
+    it are never served for different input.
+    """
+    fs, p = _fs(spark, path)
+    entries = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        st = files.next()
+        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file atomically enough for markers (create, overwrite)."""
     fs, p = _fs(spark, path)
