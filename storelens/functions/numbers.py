@@ -18,7 +18,9 @@ def to_number(c: Column) -> Column:
     """Text to double; malformed text, overflow and non-finite values become NULL."""
     s = strip_ws(c)
     v = F.when(s.rlike(NUMBER_PATTERN), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))), v)
+    # The pattern admits no NaN; only overflow ('1e400') can give +-infinity.
+    # nullif evaluates its argument once, unlike a CASE that tests and returns v.
+    return F.nullif(F.nullif(v, F.lit(float("inf"))), F.lit(float("-inf")))
 
 
 def numeric_status(c: Column) -> Column:
