@@ -50,6 +50,17 @@ def normalize_release_dates(raw: DataFrame) -> DataFrame:
     return dedupe_records(out)
 
 
+def normalize_dates(df: DataFrame, col: str = "release_date", forms=None) -> DataFrame:
+    """Replace the text column ``col`` by its parsed date and add ``release_year``."""
+    d = parse_release_date(F.col(col)) if forms is None else parse_release_date(F.col(col), forms)
+    return df.withColumn(col, d).withColumn("release_year", F.year(col))
+
+
+def coerce_numeric(df: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
+    """Convert ``cols`` from text to doubles in place; malformed text becomes NULL."""
+    return df.withColumns({c: to_number(F.col(c)) for c in cols})
+
+
 def coerce_numeric_columns(raw: DataFrame, cols=NUMERIC_COLUMNS) -> DataFrame:
     """record_id and each numeric column as a double; malformed text becomes NULL."""
     out = raw.select("record_id", *[to_number(F.col(c)).alias(c) for c in cols])
@@ -66,23 +77,36 @@ def owners_midpoints(raw: DataFrame) -> DataFrame:
     return dedupe_records(out)
 
 
+def total_reviews(df: DataFrame) -> DataFrame:
+    """Add ``total_reviews = positive + negative`` (NULL if either is NULL)."""
+    return df.withColumn("total_reviews", F.col("positive") + F.col("negative"))
+
+
+def satisfaction_ratio(df: DataFrame) -> DataFrame:
+    """Add ``satisfaction_ratio = positive / total_reviews``; NULL for a NULL or zero total."""
+    return df.withColumn("satisfaction_ratio", satisfaction(F.col("positive"), F.col("total_reviews")))
+
+
+def retention_ratio(df: DataFrame) -> DataFrame:
+    """Add two-week over lifetime average playtime, clipped to [0, 1]."""
+    return df.withColumn(
+        "retention_ratio", clipped_ratio(F.col("avg_playtime_2w"), F.col("avg_playtime_forever"), 0.0, 1.0)
+    )
+
+
+def playtime_skew(df: DataFrame) -> DataFrame:
+    """Add the mean-to-median lifetime playtime ratio, clipped to [1, 20]."""
+    return df.withColumn(
+        "playtime_skew", clipped_ratio(F.col("avg_playtime_forever"), F.col("median_playtime_forever"), 1.0, 20.0)
+    )
+
+
 def with_derived_metrics(df: DataFrame) -> DataFrame:
     """Add total_reviews, satisfaction_ratio, retention_ratio and playtime_skew.
 
     Expects the numeric columns already converted to doubles.
     """
-    total = F.col("positive") + F.col("negative")
-    return df.withColumn("total_reviews", total).withColumns(
-        {
-            "satisfaction_ratio": satisfaction(F.col("positive"), F.col("total_reviews")),
-            "retention_ratio": clipped_ratio(
-                F.col("avg_playtime_2w"), F.col("avg_playtime_forever"), 0.0, 1.0
-            ),
-            "playtime_skew": clipped_ratio(
-                F.col("avg_playtime_forever"), F.col("median_playtime_forever"), 1.0, 20.0
-            ),
-        }
-    )
+    return df.transform(total_reviews).transform(satisfaction_ratio).transform(retention_ratio).transform(playtime_skew)
 
 
 def typed_records(raw: DataFrame) -> DataFrame:

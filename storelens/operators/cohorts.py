@@ -29,3 +29,13 @@ def engaged(df: DataFrame, min_playtime: float = 60) -> DataFrame:
         & (F.col("median_playtime_forever") > 0)
         & F.col("avg_playtime_2w").isNotNull()
     )
+
+
+def filter_min_year(df: DataFrame, min_year: int = 2014, col: str = "release_year") -> DataFrame:
+    """Keep rows whose parsed year is at least ``min_year`` (no upper bound; NULL fails)."""
+    return df.where(F.col(col) >= min_year)
+
+
+def filter_valid_ratio(df: DataFrame, col: str = "satisfaction_ratio", lo: float = 0.0, hi: float = 1.0) -> DataFrame:
+    """Keep rows whose ``col`` lies in ``[lo, hi]``, both ends included."""
+    return df.where(F.col(col).between(lo, hi))

@@ -62,6 +62,12 @@ def rank_labels(stats: DataFrame, value: str) -> DataFrame:
     return stats.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+def flag_leaders(df: DataFrame, value: str, out: str = "is_leader") -> DataFrame:
+    """Mark every row whose ``value`` equals the largest; for short tables such
+    as a top-n ranking (the window has no partition key)."""
+    return df.withColumn(out, F.col(value) == F.max(value).over(Window.partitionBy()))
+
+
 def top_labels(stats: DataFrame, value: str, n: int = 10) -> DataFrame:
     """The ``n`` best labels with ``rank`` and ``is_leader``.
 
@@ -69,10 +75,7 @@ def top_labels(stats: DataFrame, value: str, n: int = 10) -> DataFrame:
     row whose value equals the largest.
     """
     top = stats.orderBy(*_order(value)).limit(n)
-    w_all = Window.partitionBy()
-    return rank_labels(top, value).withColumn(
-        "is_leader", F.col(value) == F.max(value).over(w_all)
-    )
+    return flag_leaders(rank_labels(top, value), value)
 
 
 def ranked_label_array(ranking: DataFrame) -> Column:
@@ -85,6 +88,16 @@ def ranked_label_array(ranking: DataFrame) -> Column:
     return arr.scalar()
 
 
+def filter_top_labels(items: DataFrame, top: DataFrame) -> DataFrame:
+    """Semi-join: keep items carrying at least one label of the short ranking ``top``."""
+    ranked = F.col("_ranked")
+    return (
+        items.withColumn("_ranked", ranked_label_array(top))
+        .where(F.arrays_overlap(F.col("labels"), ranked))
+        .drop("_ranked")
+    )
+
+
 def assign_focus_label(items: DataFrame, top: DataFrame, out: str = "focus_label") -> DataFrame:
     """Keep items carrying a label of ``top`` and give each its best-ranked one.
 

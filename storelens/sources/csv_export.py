@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import null_if_missing_token
-from storelens.schema import EXPORT_CSV_COLUMNS, EXPORT_CSV_HEADER_LINE
+from storelens.schema import EXPORT_CSV_COLUMNS, EXPORT_CSV_HEADER, EXPORT_CSV_HEADER_LINE
 
 _BOM = "\ufeff"
 _CHUNK_FILES = 256
@@ -150,6 +150,25 @@ def csv_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
+def null_missing_tokens(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """Turn the conventional missing-value tokens of text columns into NULL."""
+    cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)] if cols is None else cols
+    return df.withColumns({c: null_if_missing_token(F.col(c)) for c in cols})
+
+
+def read_export_csv(spark: SparkSession, path: str, header_map=None) -> DataFrame:
+    """Read headed export CSV files with every field as text.
+
+    Header names are mapped to column names (``header_map``, by default the
+    export header), unknown headers are kept, and missing-value tokens become
+    NULL in every column.
+    """
+    mapping = dict(EXPORT_CSV_HEADER) if header_map is None else dict(header_map)
+    df = csv_scan(spark, path)
+    renamed = df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
+    return null_missing_tokens(renamed)
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a headed, quoted CSV output (fields may span lines).
 
