@@ -344,3 +344,71 @@ def reception_clusters(catalog: DataFrame, ccu_min: float = 1000, reviews_min: f
         "center_log_ccu",
         "center_satisfaction",
     )
+
+
+# Price bands (upper bounds exclusive) used by ``price_band_reception``.
+PRICE_BANDS = [("free", 0.0, 0.0), ("under_5", 0.0, 5.0), ("5_to_15", 5.0, 15.0), ("15_to_30", 15.0, 30.0)]
+
+
+def price_band(price) -> "F.Column":
+    """'free', 'under_5', '5_to_15', '15_to_30', '30_plus', or 'unknown' without a price."""
+    return (
+        F.when(price.isNull(), F.lit("unknown"))
+        .when(price <= 0, F.lit("free"))
+        .when(price < 5, F.lit("under_5"))
+        .when(price < 15, F.lit("5_to_15"))
+        .when(price < 30, F.lit("15_to_30"))
+        .otherwise(F.lit("30_plus"))
+    )
+
+
+def label_satisfaction_trend(catalog: DataFrame) -> DataFrame:
+    """Per label and release year: items, items with a satisfaction ratio, and
+    the exact median satisfaction (NULL when none) -- do labels age well?"""
+    return (
+        explode_labels(catalog, "release_year", "satisfaction_ratio")
+        .groupBy("label", "release_year")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.count("satisfaction_ratio").alias("n_rated"),
+            F.median("satisfaction_ratio").alias("median_satisfaction"),
+        )
+    )
+
+
+def price_band_reception(catalog: DataFrame) -> DataFrame:
+    """Per price band and label: items, reviewed items and the exact median
+    satisfaction -- does paying more go with better reception?"""
+    return (
+        explode_labels(catalog.withColumn("price_band", price_band(F.col("price"))), "price_band", "satisfaction_ratio")
+        .groupBy("price_band", "label")
+        .agg(
+            F.count(F.lit(1)).alias("n_items"),
+            F.count("satisfaction_ratio").alias("n_rated"),
+            F.median("satisfaction_ratio").alias("median_satisfaction"),
+        )
+    )
+
+
+def app_metric_drift(catalog: DataFrame) -> DataFrame:
+    """Per app: first and latest clean crawl and how peak users, total reviews
+    and price moved between them.
+
+    ``min_by``/``max_by`` over (crawled_at, record_id) are partial aggregates,
+    so a constantly crawled app reduces per partition before the shuffle.
+    """
+    key = F.struct("crawled_at", "record_id")
+    first = F.min_by(F.struct("crawled_at", "peak_ccu", "total_reviews", "price"), key)
+    last = F.max_by(F.struct("crawled_at", "peak_ccu", "total_reviews", "price"), key)
+    g = catalog.groupBy("app_id").agg(F.count(F.lit(1)).alias("n_records"), first.alias("f"), last.alias("l"))
+    return g.select(
+        "app_id",
+        "n_records",
+        F.col("f.crawled_at").alias("first_crawled_at"),
+        F.col("l.crawled_at").alias("last_crawled_at"),
+        F.col("f.peak_ccu").alias("first_peak_ccu"),
+        F.col("l.peak_ccu").alias("last_peak_ccu"),
+        (F.col("l.peak_ccu") - F.col("f.peak_ccu")).alias("peak_ccu_change"),
+        (F.col("l.total_reviews") - F.col("f.total_reviews")).alias("total_reviews_change"),
+        (F.col("l.price") - F.col("f.price")).alias("price_change"),
+    )

@@ -433,3 +433,30 @@ SELECT label, n_items FROM counts"""
 STREAMING_DAILY_CRAWL_COUNTS = f"""WITH {DISTINCT_RECORDS}
 SELECT CAST(crawled_at AS DATE) AS crawl_date, count(*) AS n_records, count(DISTINCT app_id) AS n_apps
 FROM distinct_records GROUP BY ALL"""
+
+LABEL_SATISFACTION_TREND = f"""WITH {CATALOG_CTES}
+SELECT l.label, c.release_year, count(*) AS n_items, count(c.satisfaction_ratio) AS n_rated,
+  quantile_cont(c.satisfaction_ratio, 0.5) AS median_satisfaction
+FROM item_labels l JOIN catalog c USING (record_id) GROUP BY l.label, c.release_year"""
+
+PRICE_BAND_RECEPTION = f"""WITH {CATALOG_CTES},
+banded AS (
+  SELECT record_id, satisfaction_ratio,
+    CASE WHEN price IS NULL THEN 'unknown' WHEN price <= 0 THEN 'free' WHEN price < 5 THEN 'under_5'
+         WHEN price < 15 THEN '5_to_15' WHEN price < 30 THEN '15_to_30' ELSE '30_plus' END AS price_band
+  FROM catalog
+)
+SELECT b.price_band, l.label, count(*) AS n_items, count(b.satisfaction_ratio) AS n_rated,
+  quantile_cont(b.satisfaction_ratio, 0.5) AS median_satisfaction
+FROM item_labels l JOIN banded b USING (record_id) GROUP BY b.price_band, l.label"""
+
+APP_METRIC_DRIFT = f"""WITH {CATALOG_CTES},
+ends AS (
+  SELECT app_id, count(*) AS n_records,
+    arg_min_null({{'t': crawled_at, 'p': peak_ccu, 'r': total_reviews, 'c': price}}, (crawled_at, record_id)) AS f,
+    arg_max_null({{'t': crawled_at, 'p': peak_ccu, 'r': total_reviews, 'c': price}}, (crawled_at, record_id)) AS l
+  FROM catalog GROUP BY app_id
+)
+SELECT app_id, n_records, f.t AS first_crawled_at, l.t AS last_crawled_at, f.p AS first_peak_ccu,
+  l.p AS last_peak_ccu, l.p - f.p AS peak_ccu_change, l.r - f.r AS total_reviews_change, l.c - f.c AS price_change
+FROM ends"""

@@ -355,6 +355,20 @@ def retention_median_approx(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.retention_median_approx(_catalog(spark, folder))
 
 
+# --- further reports ----------------------------------------------------------------------------
+
+def label_satisfaction_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.label_satisfaction_trend(_catalog(spark, folder))
+
+
+def price_band_reception(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.price_band_reception(_catalog(spark, folder))
+
+
+def app_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return analyses.app_metric_drift(_catalog(spark, folder))
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:

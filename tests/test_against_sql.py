@@ -60,6 +60,9 @@ CASES = {
     "label_reception_stats": (jobs.label_reception_stats, sql.LABEL_RECEPTION_STATS),
     "profile_counts_by_label": (jobs.profile_counts_by_label, sql.PROFILE_COUNTS_BY_LABEL),
     "quadrant_counts_by_label": (jobs.quadrant_counts_by_label, sql.QUADRANT_COUNTS_BY_LABEL),
+    "label_satisfaction_trend": (jobs.label_satisfaction_trend, sql.LABEL_SATISFACTION_TREND),
+    "price_band_reception": (jobs.price_band_reception, sql.PRICE_BAND_RECEPTION),
+    "app_metric_drift": (jobs.app_metric_drift, sql.APP_METRIC_DRIFT),
 }
 
 # Tables with nulls, repeated rows and repeated keys: the cleaning and label core.
@@ -67,7 +70,7 @@ ODD_CASES = [
     "normalize_release_dates", "coerce_numeric_columns", "owners_midpoints", "clean_catalog",
     "date_parse_failures", "numeric_coercion_audit", "export_column_profile", "app_crawl_history",
     "principal_labels", "top_labels_by_sales", "reception_profiles", "retention_intensity",
-    "current_catalog_upsert", "export_batch_reconciliation", "label_cooccurrence",
+    "current_catalog_upsert", "export_batch_reconciliation", "label_cooccurrence", "app_metric_drift",
 ]
 
 
