@@ -49,15 +49,18 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     """A short hash of every file under ``path``: name, length and modification time.
 
     Changes whenever a file is added, replaced or removed, so outputs keyed by
-    it are never served for different input.
+    it are never served for different input.  The listing is a Spark job over
+    the ``binaryFile`` source with the content column pruned (no file is
+    read), reduced by order-independent sums of per-file hashes.
     """
-    fs, p = _fs(spark, path)
-    entries = []
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        st = files.next()
-        entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-    return hashlib.sha1("\n".join(sorted(entries)).encode("utf-8")).hexdigest()[:16]
+    from pyspark.sql import functions as F
+
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    h1 = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    h2 = F.hash("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = files.agg(F.count(F.lit(1)), F.sum(h1), F.sum(h2)).first()
+    text = f"{path}|{row[0]}|{row[1]}|{row[2]}"
+    return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
