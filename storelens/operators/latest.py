@@ -1,5 +1,11 @@
 """Latest-record-per-key reduction and a keyed table that merges by it.
 
+Compaction writes the current table as a new base together with a manifest
+naming the parts it covers; readers then read the newest base and only the
+parts it does not cover.  Nothing is deleted, and because the reduction is
+idempotent a reader that sees a base and a covered part still gets the
+right rows.
+
 ``latest_per_key`` keeps, per key, the row with the greatest ordering tuple
 (e.g. crawl time, then record id).  It is an associative, commutative and
 idempotent reduction, computed with ``max_by`` so that each partition reduces
@@ -17,7 +23,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.sources.files import committed_children, has_success_marker
+from storelens.sources.files import committed_children, has_success_marker, path_exists, read_text, write_text
+
+MANIFEST = ".manifest"
 
 
 def latest_per_key(df: DataFrame, key, order) -> DataFrame:
@@ -57,12 +65,40 @@ class LatestTable:
     def parts(self) -> list[str]:
         return committed_children(self.spark, self.path, "part=")
 
+    def _bases(self) -> list[str]:
+        done = []
+        for base in committed_children(self.spark, self.path, "base="):
+            if has_success_marker(self.spark, base) and path_exists(self.spark, base + MANIFEST):
+                done.append(base)
+        return done
+
+    def _live_paths(self) -> list[str]:
+        parts = [p for p in self.parts() if has_success_marker(self.spark, p)]
+        bases = self._bases()
+        if not bases:
+            return parts
+        newest = bases[-1]
+        covered = set(read_text(self.spark, newest + MANIFEST).split())
+        return [newest] + [p for p in parts if p.rsplit("/", 1)[1] not in covered]
+
     def read(self, schema=None) -> DataFrame | None:
         """The current table, or None when nothing was merged yet."""
-        parts = [p for p in self.parts() if has_success_marker(self.spark, p)]
-        if not parts:
+        paths = self._live_paths()
+        if not paths:
             return None
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return latest_per_key(reader.parquet(*parts), self.key, self.order)
+        return latest_per_key(reader.parquet(*paths), self.key, self.order)
+
+    def compact(self) -> None:
+        """Write the current table as a new base covering every committed part."""
+        parts = [p for p in self.parts() if has_success_marker(self.spark, p)]
+        current = self.read()
+        if current is None:
+            return
+        seq = len(committed_children(self.spark, self.path, "base="))
+        base = f"{self.path}/base={seq:08d}"
+        current.write.mode("overwrite").parquet(base)
+        covered = [p.rsplit("/", 1)[1] for p in parts]
+        write_text(self.spark, base + MANIFEST, "\n".join(covered))

@@ -71,6 +71,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     out.close()
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small text file written by ``write_text``."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    reader = spark.sparkContext._jvm.java.io.BufferedReader(
+        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+    )
+    lines = []
+    line = reader.readLine()
+    while line is not None:
+        lines.append(line)
+        line = reader.readLine()
+    reader.close()
+    return "\n".join(lines)
+
+
 def work_dir(spark: SparkSession) -> str:
     """The shared folder for job outputs and checkpoints.
 

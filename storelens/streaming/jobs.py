@@ -33,6 +33,8 @@ from storelens.sources.files import committed_children, has_success_marker, outp
 from storelens.sources.tables import read_table_stream
 
 LATEST_ORDER = ("crawled_at", "record_id")
+# Keyed output tables are compacted after every this many micro-batches.
+COMPACT_EVERY = 50
 
 
 def _start(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
@@ -102,6 +104,8 @@ def run_current_catalog(spark: SparkSession, folder: str, out: str, checkpoint:
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, part=f"{batch_id:012d}")
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            table.compact()
 
     writer = latest.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, available_now)
@@ -129,6 +133,8 @@ def run_daily_crawl_counts(spark: SparkSession, folder: str, out: str, checkpoin
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.merge(batch, part=f"{batch_id:012d}")
+        if batch_id and batch_id % COMPACT_EVERY == 0:
+            table.compact()
 
     writer = per_app.writeStream.outputMode("update").foreachBatch(merge)
     return _start(writer, checkpoint, available_now)

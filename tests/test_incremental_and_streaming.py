@@ -48,6 +48,11 @@ def test_latest_table_order_free(spark, data_dir, scratch):
     b.merge(late, "2")
     expected = latest_per_key(catalog, "app_id", order)
     assert same(a.read(), expected) and same(b.read(), expected)
+    a.compact()
+    assert same(a.read(), expected)
+    a.merge(early, "3")
+    assert same(a.read(), expected)
+    assert len(a._live_paths()) == 2
 
 
 def _split_table(src, dst, parts):
