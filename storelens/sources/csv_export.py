@@ -82,7 +82,6 @@ def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     csv.field_size_limit(sys.maxsize)
-    width = len(EXPORT_CSV_COLUMNS)
     cols = [f.name for f in FILE_CHECK_SCHEMA.fields]
     for pdf in batches:
         rows = []
@@ -93,11 +92,12 @@ def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             first, sep, _ = text.partition("\n")
             crlf = bool(sep) and first.endswith("\r")
             header_line = first[:-1] if crlf else first
-            _, records = _records(body)
+            header, records = _records(body)
+            header_width = len(header) if header else 0
             n = short = 0
             for rec in records:
                 n += 1
-                short += len(rec) < width
+                short += len(rec) < header_width
             rows.append((file_id, batch_id, file_name, header_line == EXPORT_CSV_HEADER_LINE, n, short, crlf))
         yield pd.DataFrame(rows, columns=cols)
 
@@ -124,7 +124,10 @@ def csv_export_scan(files: DataFrame) -> DataFrame:
 
 
 def export_file_validation(files: DataFrame) -> DataFrame:
-    """Per file: header check, record count, short records and CRLF line ends."""
+    """Per file: header check, record count, short records and CRLF line ends.
+
+    A record is short when it has fewer fields than the file's own header.
+    """
     return files.select("file_id", "batch_id", "file_name", "body").mapInPandas(
         _check_files, FILE_CHECK_SCHEMA
     )

@@ -21,6 +21,7 @@ FILES = [
     (1, 10, "a.csv", "﻿" + HEADER + "\n" + rec("11", "Plain", "text") + "\n" + rec("12", '"Comma, ""quoted"""', '"line one\nline two"')),
     (2, 10, "b.csv", HEADER + "\r\n" + rec("21", " padded ", "NA") + "\r\n" + rec('"22"', "Ünïcödé", '"crlf\r\ninside"') + "\r\n"),
     (3, 11, "c.csv", "AppID,Name\n" + "31,Short,Oct 2018,0 - 20000,5,1,Indie,1,1,1,1,1\n" + "x1,,N/A,#N/A,None,,,,,,,,,,,,\n"),
+    (4, 11, "d.csv", HEADER + "\n" + rec("41", "Whole", "ok") + "\n" + "42,Cut,Oct 2018,0 - 20000,5,1,Indie,1,1,1,1,1"),
 ]
 
 
@@ -30,7 +31,8 @@ def files_frame(spark):
 
 def test_scan_values(spark):
     rows = {(r.file_id, r.record_no): r for r in csv_export.csv_export_scan(files_frame(spark)).collect()}
-    assert sorted(rows) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2)]
+    assert sorted(rows) == [(1, 1), (1, 2), (2, 1), (2, 2), (3, 1), (3, 2), (4, 1), (4, 2)]
+    assert rows[(4, 2)].app_id == 42 and rows[(4, 2)].median_playtime_forever is None
     assert rows[(1, 2)].name == 'Comma, "quoted"'
     assert rows[(1, 2)].about_the_game == "line one\nline two"
     assert rows[(2, 1)].name == " padded " and rows[(2, 1)].about_the_game is None
@@ -41,7 +43,7 @@ def test_scan_values(spark):
 
 def test_validation(spark):
     got = {r.file_id: (r.header_ok, r.n_records, r.n_short, r.crlf) for r in csv_export.export_file_validation(files_frame(spark)).collect()}
-    assert got == {1: (True, 2, 0, False), 2: (True, 2, 0, True), 3: (False, 2, 1, False)}
+    assert got == {1: (True, 2, 0, False), 2: (True, 2, 0, True), 3: (False, 2, 0, False), 4: (True, 2, 1, False)}
 
 
 def test_round_trip_is_exact(spark, scratch):
