@@ -7,7 +7,7 @@ filtered cohort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions import bubble_size, classify_profile
@@ -346,12 +346,9 @@ def reception_clusters(catalog: DataFrame, ccu_min: float = 1000, reviews_min: f
     )
 
 
-# Price bands (upper bounds exclusive) used by ``price_band_reception``.
-PRICE_BANDS = [("free", 0.0, 0.0), ("under_5", 0.0, 5.0), ("5_to_15", 5.0, 15.0), ("15_to_30", 15.0, 30.0)]
-
-
-def price_band(price) -> "F.Column":
-    """'free', 'under_5', '5_to_15', '15_to_30', '30_plus', or 'unknown' without a price."""
+def price_band(price: Column) -> Column:
+    """Price band of a price in dollars (upper bounds exclusive): 'free' (0 or
+    less), 'under_5', '5_to_15', '15_to_30', '30_plus', or 'unknown' without one."""
     return (
         F.when(price.isNull(), F.lit("unknown"))
         .when(price <= 0, F.lit("free"))
