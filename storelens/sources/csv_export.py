@@ -15,6 +15,7 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,9 +103,16 @@ def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=cols)
 
 
+def _ship_parsers() -> None:
+    # The per-file parsers travel with each task by value, so executors need
+    # not have this package installed (it still may be, e.g. via --py-files).
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def parse_export_files(files: DataFrame) -> DataFrame:
     """One row per record of every file: file_id, record_no, n_fields and the
     17 raw field texts (missing trailing fields are NULL)."""
+    _ship_parsers()
     return files.select("file_id", "body").mapInPandas(_parse_files, RAW_RECORD_SCHEMA)
 
 
@@ -128,6 +136,7 @@ def export_file_validation(files: DataFrame) -> DataFrame:
 
     A record is short when it has fewer fields than the file's own header.
     """
+    _ship_parsers()
     return files.select("file_id", "batch_id", "file_name", "body").mapInPandas(
         _check_files, FILE_CHECK_SCHEMA
     )
