@@ -1,24 +1,29 @@
-"""Exact and approximate quantiles of a column, as one-row DataFrames.
+"""Exact and approximate quantiles, overall or per group.
 
-The exact quantile is linearly interpolated between the sorted values at
-position ``q * (n - 1)`` (Spark's ``percentile``).  Values are first counted
-per distinct value, so repeated values (zero playtimes, small player counts)
-are merged before the single final merge, whose memory grows with the number
-of distinct values only.
+Exact quantiles are linearly interpolated between the sorted values at
+position ``q * (n - 1)`` (Spark's ``percentile``).  Spark's own aggregate
+keeps all distinct values of a group in one task; ``grouped_exact_quantiles``
+instead counts values per distinct value, range-partitions them and finds
+the two values by rank, so neither a large group nor many distinct values
+land in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, out: str = "value") -> DataFrame:
-    """One row: the exact ``q`` quantile of the non-NULL values of ``col`` (NULL if none)."""
-    counted = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("_n"))
-    return counted.agg(F.percentile(F.col(col), F.lit(q), F.col("_n")).alias(out))
+    """One row: the exact ``q`` quantile of the non-NULL values of ``col`` (NULL if none).
+
+    Computed with ``grouped_exact_quantiles`` and no group key, so no task
+    ever holds more than its range partition of the distinct values.
+    """
+    per_group = grouped_exact_quantiles(df, [], col, {out: q})
+    return per_group.agg(F.max(out).alias(out))
 
 
 def exact_quantile_value(df: DataFrame, col: str, q: float) -> Column:
@@ -50,3 +55,90 @@ def approx_quantile(
     interp = F.lit(float(hi_i) - pos) * lo_v + F.lit(pos - float(lo_i)) * hi_v
     value = F.when((F.lit(lo_i == hi_i)) | (lo_v == hi_v), lo_v).otherwise(interp)
     return sk.select(value.alias(out))
+
+
+def grouped_exact_quantiles(
+    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None = None
+) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``col`` per group, for groups of any size.
+
+    ``percentile`` would hold every distinct value of a group in one task; a
+    group holding most rows of a continuous column makes that unbounded.
+    Here the values are counted per (group, value) and range-partitioned on
+    (group, value), so a large group is spread over many tasks.  Each task's
+    count per group gives, with a window over task ids, the number of values
+    of the group in earlier tasks; running counts inside each task then give
+    every distinct value its rank interval, and the values at the two sorted
+    positions around ``q * (n - 1)`` are picked by rank.  The interpolation
+    is Spark's ``percentile`` formula.
+
+    Returns the group columns, ``count_as`` (the non-NULL count, if named) and
+    one column per entry of ``qs`` (NULL for a group without values).
+    """
+    g = list(groups)
+    vals = df.where(F.col(col).isNotNull()).select(*g, F.col(col).cast("double").alias("_v"))
+    counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    ranged = counted.repartitionByRange(*[F.col(c) for c in g], F.col("_v")).withColumn(
+        "_pid", F.spark_partition_id()
+    )
+    per_task = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_pc"))
+    w_before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_task.select(
+        "_pid", *g, F.coalesce(F.sum("_pc").over(w_before), F.lit(0)).alias("_offset")
+    )
+    totals = per_task.groupBy(*g).agg(F.sum("_pc").alias("_n"))
+    w_run = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (
+        ranged.join(offsets, ["_pid", *g])
+        .withColumn("_hi_rank", F.col("_offset") + F.sum("_c").over(w_run))
+        .withColumn("_lo_rank", F.col("_hi_rank") - F.col("_c"))
+    )
+    probes = []
+    for name, q in qs.items():
+        pos = (F.col("_n") - 1).cast("double") * F.lit(q)
+        probes.append(F.struct(F.lit(name).alias("_q"), F.lit("lo").alias("_side"), F.floor(pos).alias("_r"), pos.alias("_pos")))
+        probes.append(F.struct(F.lit(name).alias("_q"), F.lit("hi").alias("_side"), F.ceil(pos).alias("_r"), pos.alias("_pos")))
+    targets = totals.select(
+        *[F.col(c).alias(f"_t_{i}") for i, c in enumerate(g)], "_n", F.explode(F.array(*probes)).alias("_t")
+    ).select(*[f"_t_{i}" for i in range(len(g))], "_n", "_t.*")
+    cond = [F.col(c).eqNullSafe(F.col(f"_t_{i}")) for i, c in enumerate(g)] + [
+        F.col("_lo_rank") <= F.col("_r"),
+        F.col("_r") < F.col("_hi_rank"),
+    ]
+    hits = ranked.select(*g, "_v", "_lo_rank", "_hi_rank").join(targets, cond).select(
+        *g, "_n", "_q", "_side", "_r", "_pos", "_v"
+    )
+    picked = hits.groupBy(*g, "_n", "_q").agg(
+        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo_v"),
+        F.max(F.when(F.col("_side") == "lo", F.col("_r"))).alias("_lo_r"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi_v"),
+        F.max(F.when(F.col("_side") == "hi", F.col("_r"))).alias("_hi_r"),
+        F.max("_pos").alias("_pos"),
+    )
+    interp = (F.col("_hi_r").cast("double") - F.col("_pos")) * F.col("_lo_v") + (
+        F.col("_pos") - F.col("_lo_r").cast("double")
+    ) * F.col("_hi_v")
+    value = F.when((F.col("_lo_r") == F.col("_hi_r")) | (F.col("_lo_v") == F.col("_hi_v")), F.col("_lo_v")).otherwise(interp)
+    wide = picked.groupBy(*g, "_n").pivot("_q", list(qs)).agg(F.first(value))
+    out = [*g] + ([F.col("_n").alias(count_as)] if count_as else []) + [F.col(f"`{name}`") for name in qs]
+    return wide.select(*out)
+
+
+def grouped_exact_medians(df: DataFrame, groups: list[str], cols: dict[str, str]) -> DataFrame:
+    """Exact medians of several columns per group in one pass.
+
+    ``cols`` maps output names to input columns.  The columns are stacked
+    into (group, metric, value) rows and ``grouped_exact_quantiles`` runs
+    once with the metric as an extra group key.  Groups without any value of
+    a column get NULL for it; groups with no value at all are absent.
+    """
+    g = list(groups)
+    stacked = df.select(
+        *g,
+        F.explode(
+            F.array(*[F.struct(F.lit(out).alias("_metric"), F.col(c).cast("double").alias("_value")) for out, c in cols.items()])
+        ).alias("_m"),
+    ).select(*g, "_m._metric", "_m._value")
+    long = grouped_exact_quantiles(stacked, [*g, "_metric"], "_value", {"_median": 0.5})
+    wide = long.groupBy(*g).pivot("_metric", list(cols)).agg(F.first("_median"))
+    return wide.select(*g, *[F.col(f"`{name}`") for name in cols])

@@ -24,7 +24,7 @@ from storelens.operators.labels import (
     with_focus_label,
     with_principal_label,
 )
-from storelens.operators.quantiles import approx_quantile, exact_quantile_value
+from storelens.operators.quantiles import approx_quantile, exact_quantile_value, grouped_exact_medians
 from storelens.operators.sampling import stratified_sample
 from storelens.operators.stats import linear_fit_by_group, pearson_by_group
 
@@ -228,10 +228,12 @@ def quadrant_counts_by_label(catalog: DataFrame, min_playtime: float = 60) -> Da
 def label_retention_stats(catalog: DataFrame, min_playtime: float = 60) -> DataFrame:
     """Per principal label of engaged items: exact medians of retention and skew."""
     cohort = with_principal_label(cohorts.engaged(catalog, min_playtime), catalog)
-    return cohort.groupBy("principal_label").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.median("retention_ratio").alias("median_retention"),
-        F.median("playtime_skew").alias("median_skew"),
+    counts = cohort.groupBy("principal_label").agg(F.count(F.lit(1)).alias("n_items"))
+    medians = grouped_exact_medians(
+        cohort, ["principal_label"], {"median_retention": "retention_ratio", "median_skew": "playtime_skew"}
+    )
+    return counts.join(medians, "principal_label", "left").select(
+        "principal_label", "n_items", "median_retention", "median_skew"
     )
 
 
@@ -280,15 +282,20 @@ def label_cooccurrence(catalog: DataFrame) -> DataFrame:
 
 
 def label_reception_stats(catalog: DataFrame) -> DataFrame:
-    return (
-        explode_labels(catalog, "price", "satisfaction_ratio", "peak_ccu")
-        .groupBy("label")
-        .agg(
-            F.count(F.lit(1)).alias("n_items"),
-            F.median("price").alias("median_price"),
-            F.median("satisfaction_ratio").alias("median_satisfaction"),
-            F.median("peak_ccu").alias("median_peak_ccu"),
-        )
+    """Per label: items and exact medians of price, satisfaction and peak users.
+
+    Medians are computed so that a label carried by most items is spread over
+    many tasks (``grouped_exact_medians``).
+    """
+    rows = explode_labels(catalog, "price", "satisfaction_ratio", "peak_ccu")
+    counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("n_items"))
+    medians = grouped_exact_medians(
+        rows,
+        ["label"],
+        {"median_price": "price", "median_satisfaction": "satisfaction_ratio", "median_peak_ccu": "peak_ccu"},
+    )
+    return counts.join(medians, "label", "left").select(
+        "label", "n_items", "median_price", "median_satisfaction", "median_peak_ccu"
     )
 
 
@@ -362,29 +369,25 @@ def price_band(price: Column) -> Column:
 def label_satisfaction_trend(catalog: DataFrame) -> DataFrame:
     """Per label and release year: items, items with a satisfaction ratio, and
     the exact median satisfaction (NULL when none) -- do labels age well?"""
-    return (
-        explode_labels(catalog, "release_year", "satisfaction_ratio")
-        .groupBy("label", "release_year")
-        .agg(
-            F.count(F.lit(1)).alias("n_items"),
-            F.count("satisfaction_ratio").alias("n_rated"),
-            F.median("satisfaction_ratio").alias("median_satisfaction"),
-        )
+    rows = explode_labels(catalog, "release_year", "satisfaction_ratio")
+    keys = ["label", "release_year"]
+    counts = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_items"), F.count("satisfaction_ratio").alias("n_rated")
     )
+    medians = grouped_exact_medians(rows, keys, {"median_satisfaction": "satisfaction_ratio"})
+    return counts.join(medians, keys, "left").select(*keys, "n_items", "n_rated", "median_satisfaction")
 
 
 def price_band_reception(catalog: DataFrame) -> DataFrame:
     """Per price band and label: items, reviewed items and the exact median
     satisfaction -- does paying more go with better reception?"""
-    return (
-        explode_labels(catalog.withColumn("price_band", price_band(F.col("price"))), "price_band", "satisfaction_ratio")
-        .groupBy("price_band", "label")
-        .agg(
-            F.count(F.lit(1)).alias("n_items"),
-            F.count("satisfaction_ratio").alias("n_rated"),
-            F.median("satisfaction_ratio").alias("median_satisfaction"),
-        )
+    rows = explode_labels(catalog.withColumn("price_band", price_band(F.col("price"))), "price_band", "satisfaction_ratio")
+    keys = ["price_band", "label"]
+    counts = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_items"), F.count("satisfaction_ratio").alias("n_rated")
     )
+    medians = grouped_exact_medians(rows, keys, {"median_satisfaction": "satisfaction_ratio"})
+    return counts.join(medians, keys, "left").select(*keys, "n_items", "n_rated", "median_satisfaction")
 
 
 def app_metric_drift(catalog: DataFrame) -> DataFrame:
