@@ -14,6 +14,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
+# Distinct values one task may hold for one group when Spark's ``percentile``
+# computes an exact quantile; larger groups use the range-partitioned method.
+MAX_VALUES_IN_ONE_TASK = 1_000_000
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, out: str = "value") -> DataFrame:
@@ -57,23 +60,70 @@ def approx_quantile(
     return sk.select(value.alias(out))
 
 
+def _largest_group_distinct(df: DataFrame, groups: list[str], col: str) -> int:
+    """Estimated distinct values of ``col`` in its largest group (0 if none)."""
+    per_group = df.where(F.col(col).isNotNull()).groupBy(*groups).agg(
+        F.approx_count_distinct(col, 0.05).alias("_d")
+    )
+    largest = per_group.agg(F.max("_d")).first()[0]
+    return int(largest or 0)
+
+
+def _quantiles_in_one_task(
+    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None
+) -> DataFrame:
+    # Values counted per distinct value first; each group's final merge then
+    # holds at most its distinct values, checked against the bound.
+    g = list(groups)
+    counted = df.where(F.col(col).isNotNull()).groupBy(*g, F.col(col).cast("double").alias("_v")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    names = list(qs)
+    agg = counted.groupBy(*g).agg(
+        F.sum("_c").alias("_n"),
+        F.percentile(F.col("_v"), F.array(*[F.lit(float(qs[k])) for k in names]), F.col("_c")).alias("_p"),
+    )
+    out = [*g] + ([F.col("_n").alias(count_as)] if count_as else [])
+    return agg.select(*out, *[F.col("_p")[i].alias(k) for i, k in enumerate(names)])
+
+
 def grouped_exact_quantiles(
-    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None = None
+    df: DataFrame,
+    groups: list[str],
+    col: str,
+    qs: dict[str, float],
+    count_as: str | None = None,
+    max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``col`` per group, for groups of any size.
 
-    ``percentile`` would hold every distinct value of a group in one task; a
-    group holding most rows of a continuous column makes that unbounded.
-    Here the values are counted per (group, value) and range-partitioned on
+    A bounded check first estimates the distinct values of the largest
+    group.  Within ``max_values_in_one_task`` Spark's ``percentile`` over
+    pre-counted values is used.  Beyond it -- a group holding most rows of a
+    continuous column -- ``percentile`` would hold every distinct value of the
+    group in one task, so the values are range-partitioned instead (see
+    ``range_partitioned_quantiles``).
+
+    Returns the group columns, ``count_as`` (the non-NULL count, if named) and
+    one column per entry of ``qs``; groups without values are absent.
+    """
+    if _largest_group_distinct(df, groups, col) <= max_values_in_one_task:
+        return _quantiles_in_one_task(df, groups, col, qs, count_as)
+    return range_partitioned_quantiles(df, groups, col, qs, count_as)
+
+
+def range_partitioned_quantiles(
+    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None = None
+) -> DataFrame:
+    """Exact per-group quantiles with no group or value set held by one task.
+
+    The values are counted per (group, value) and range-partitioned on
     (group, value), so a large group is spread over many tasks.  Each task's
     count per group gives, with a window over task ids, the number of values
     of the group in earlier tasks; running counts inside each task then give
     every distinct value its rank interval, and the values at the two sorted
     positions around ``q * (n - 1)`` are picked by rank.  The interpolation
     is Spark's ``percentile`` formula.
-
-    Returns the group columns, ``count_as`` (the non-NULL count, if named) and
-    one column per entry of ``qs`` (NULL for a group without values).
     """
     g = list(groups)
     vals = df.where(F.col(col).isNotNull()).select(*g, F.col(col).cast("double").alias("_v"))

@@ -137,16 +137,19 @@ def test_grouped_quantiles_with_a_hot_group(spark):
         rows.append((group, value, float(i % 5)))
     rows += [("single", 2.5, None), ("empty", None, None)]
     df = spark.createDataFrame(rows, "g string, v double, w double").repartition(7)
-    got = {r.g: r for r in grouped_exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p85": 0.85}, count_as="n").collect()}
     by_group = {}
     for g, v, _ in rows:
         if v is not None:
             by_group.setdefault(g, []).append(v)
-    assert set(got) == set(by_group)
-    for g, vals in by_group.items():
-        assert got[g].n == len(vals)
-        assert got[g].p50 == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
-        assert got[g].p85 == pytest.approx(float(np.quantile(vals, 0.85)), abs=1e-12)
+    # Both methods: Spark's percentile within the bound, range partitioning beyond it.
+    for bound in (10**6, 100):
+        result = grouped_exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p85": 0.85}, count_as="n", max_values_in_one_task=bound)
+        got = {r.g: r for r in result.collect()}
+        assert set(got) == set(by_group)
+        for g, vals in by_group.items():
+            assert got[g].n == len(vals)
+            assert got[g].p50 == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
+            assert got[g].p85 == pytest.approx(float(np.quantile(vals, 0.85)), abs=1e-12)
     medians = {r.g: (r.mv, r.mw) for r in grouped_exact_medians(df, ["g"], {"mv": "v", "mw": "w"}).collect()}
     assert medians["single"] == (2.5, None)
     assert medians["hot"][1] == float(np.median([w for g, _, w in rows if g == "hot"]))
