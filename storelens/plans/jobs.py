@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators import cleaning, profiling
-from storelens.operators.labels import label_display_names, label_vocabulary as vocabulary, multi_hot_encode, unpivot_indicators
+from storelens.operators import labels as label_ops
+from storelens.operators.labels import label_vocabulary as vocabulary, multi_hot_encode, unpivot_indicators
 from storelens.operators.latest import LatestTable, as_of, latest_per_key
 from storelens.operators.sweep import profile_threshold_sweep as sweep
 from storelens.plans import analyses
@@ -236,8 +237,8 @@ def focus_labels(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.focus_labels(_catalog(spark, folder))
 
 
-def label_display_names_job(spark: SparkSession, folder: str) -> DataFrame:
-    return label_display_names(vocabulary(_catalog(spark, folder)))
+def label_display_names(spark: SparkSession, folder: str) -> DataFrame:
+    return label_ops.label_display_names(vocabulary(_catalog(spark, folder)))
 
 
 def multi_hot_catalog(spark: SparkSession, folder: str) -> DataFrame:

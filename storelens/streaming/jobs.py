@@ -37,6 +37,16 @@ LATEST_ORDER = ("crawled_at", "record_id")
 COMPACT_EVERY = 50
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, checkpointed with the
+    query) instead of executor memory; call before a query's first run --
+    a checkpoint keeps the provider it was started with."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+
+
 def _start(writer, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")

@@ -45,7 +45,7 @@ CASES = {
     "profile_threshold_sweep": (jobs.profile_threshold_sweep, sql.PROFILE_THRESHOLD_SWEEP),
     "label_vocabulary": (jobs.label_vocabulary, sql.LABEL_VOCABULARY),
     "unpivot_indicator_catalog": (jobs.unpivot_indicator_catalog, sql.UNPIVOT_INDICATOR_CATALOG),
-    "label_display_names": (jobs.label_display_names_job, sql.LABEL_DISPLAY_NAMES),
+    "label_display_names": (jobs.label_display_names, sql.LABEL_DISPLAY_NAMES),
     "rank_labels_by_count": (jobs.rank_labels_by_count, sql.RANK_LABELS_BY_COUNT),
     "rank_labels_by_sales": (jobs.rank_labels_by_sales, sql.RANK_LABELS_BY_SALES),
     "focus_labels": (jobs.focus_labels, sql.FOCUS_LABELS),
