@@ -2,7 +2,7 @@
 
 Batches are taken in delivery order (ties by batch id); batch ids found in
 the export but missing from the batch table come last.  Each step cleans a
-group of consecutive batches, writes it to its own data folder and then
+group of consecutive batches sized by their row count, writes it to its own data folder and then
 records the group in a commit log.  A restart reads the log, so it resumes
 after the last committed group; a group whose data was written but not
 committed is written again over itself, so nothing is lost or repeated.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.operators.cleaning import clean_catalog
-from storelens.sources.files import committed_children, has_success_marker
+from storelens.sources.files import committed_children, has_success_marker, work_dir
 
 LOG_SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("commit_no", T.IntegerType())])
 
@@ -44,16 +44,21 @@ def incremental_clean(
     raw: DataFrame,
     batches: DataFrame,
     out_dir: str,
-    batches_per_commit: int = 8,
+    rows_per_commit: int = 5_000_000,
+    max_batches_per_commit: int = 1000,
     max_commits: int | None = None,
 ) -> DataFrame:
     """Clean and append pending batches group by group; return the committed table.
 
-    ``max_commits`` stops after that many groups (the job can also be killed
-    at any point); calling again resumes.  Each commit's group is at most
-    ``batches_per_commit`` batch ids, read from the driver with a bounded
-    ``limit``; the batch filter reaches the Parquet scan.
+    Each commit takes the next batches in delivery order until their export
+    rows reach ``rows_per_commit`` (at least one batch, at most
+    ``max_batches_per_commit``, the only ids read to the driver), so the
+    number of commits follows the data volume, not the number of batches.
+    Per-batch row counts are computed once and checkpointed.  ``max_commits``
+    stops after that many groups (the job may also be killed at any point);
+    calling again resumes.  The batch filter reaches the Parquet scan.
     """
+    work_dir(spark)
     delivered = batches.select("batch_id", "delivered_at")
     orphans = (
         raw.select("batch_id")
@@ -61,17 +66,28 @@ def incremental_clean(
         .join(batches.select("batch_id"), "batch_id", "left_anti")
         .withColumn("delivered_at", F.lit(None).cast(delivered.schema["delivered_at"].dataType))
     )
-    queue = delivered.unionByName(orphans)
+    sizes = raw.groupBy("batch_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    queue = (
+        delivered.unionByName(orphans)
+        .join(sizes, "batch_id", "left")
+        .na.fill(0, ["n_rows"])
+        .checkpoint(eager=True)
+    )
     commits = 0
     while max_commits is None or commits < max_commits:
         log = _log(spark, out_dir)
         pending = queue if log is None else queue.join(log.select("batch_id"), "batch_id", "left_anti")
-        group = [
-            r["batch_id"]
-            for r in pending.orderBy(F.col("delivered_at").asc_nulls_last(), "batch_id")
-            .limit(batches_per_commit)
+        head = (
+            pending.orderBy(F.col("delivered_at").asc_nulls_last(), "batch_id")
+            .limit(max_batches_per_commit)
             .collect()
-        ]
+        )
+        group, total = [], 0
+        for row in head:
+            if group and total + row["n_rows"] > rows_per_commit:
+                break
+            group.append(row["batch_id"])
+            total += row["n_rows"]
         if not group:
             break
         commit_no = len(_committed(spark, out_dir))

@@ -24,14 +24,17 @@ def test_incremental_resumes(spark, data_dir, scratch):
     raw = read_table(spark, folder, "app_snapshots")
     batches = read_table(spark, folder, "export_batches")
     out = os.path.join(scratch, "inc")
-    first = incremental_clean(spark, raw, batches, out, batches_per_commit=2, max_commits=1)
+    first = incremental_clean(spark, raw, batches, out, max_batches_per_commit=2, max_commits=1)
     assert 0 < first.count() < clean_catalog(raw).count()
-    again = incremental_clean(spark, raw, batches, out, batches_per_commit=2, max_commits=1)
+    again = incremental_clean(spark, raw, batches, out, max_batches_per_commit=2, max_commits=1)
     assert again.count() > first.count()
-    final = incremental_clean(spark, raw, batches, out, batches_per_commit=2)
+    final = incremental_clean(spark, raw, batches, out, max_batches_per_commit=2)
     assert same(final, clean_catalog(raw))
-    rerun = incremental_clean(spark, raw, batches, out, batches_per_commit=2)
+    rerun = incremental_clean(spark, raw, batches, out, max_batches_per_commit=2)
     assert rerun.count() == final.count()
+    by_rows = incremental_clean(spark, raw, batches, os.path.join(scratch, "rows"), rows_per_commit=1500)
+    assert same(by_rows, clean_catalog(raw))
+    assert len(os.listdir(os.path.join(scratch, "rows", "commits"))) >= 2
 
 
 def test_latest_table_order_free(spark, data_dir, scratch):
