@@ -84,22 +84,27 @@ def reduce_export(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_release_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed release date and year of every distinct export record, with the raw text."""
     return cleaning.normalize_release_dates(_raw(spark, folder))
 
 
 def coerce_numeric_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The eleven numeric export columns of every distinct record as doubles (malformed text NULL)."""
     return cleaning.coerce_numeric_columns(_raw(spark, folder))
 
 
 def owners_midpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """Owner-range midpoint of every distinct record."""
     return cleaning.owners_midpoints(_raw(spark, folder))
 
 
 def item_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per clean record and label."""
     return cleaning.item_labels(_catalog(spark, folder))
 
 
 def derived_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Review total, satisfaction, retention and playtime-skew ratios of each clean record."""
     return cleaning.derived_metrics(_catalog(spark, folder))
 
 
@@ -111,6 +116,7 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def catalog_store_path(spark: SparkSession, folder: str) -> str:
+    """Where ``build_catalog_if_absent`` keeps the clean catalog of ``folder``."""
     return output_path(spark, "catalog_store", folder)
 
 
@@ -145,28 +151,34 @@ def incremental_clean_by_batch(spark: SparkSession, folder: str) -> DataFrame:
 # --- audits -------------------------------------------------------------------
 
 def date_parse_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct records per release-date text that gives no date, so silent drops can be reviewed."""
     return profiling.date_parse_failures(_raw(spark, folder))
 
 
 def numeric_coercion_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per numeric column: distinct records, missing, malformed and converted values."""
     return profiling.numeric_coercion_audit(_raw(spark, folder))
 
 
 def export_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per text column of the raw export: rows, NULLs, blanks, distinct values, longest value."""
     return profiling.export_column_profile(_raw(spark, folder))
 
 
 def export_batch_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each export batch's declared record count against the rows and records delivered."""
     return profiling.export_batch_reconciliation(_raw(spark, folder), read_table(spark, folder, "export_batches"))
 
 
 def app_crawl_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app: records, first and last crawl, highest peak users and latest name."""
     return profiling.app_crawl_history(_raw(spark, folder))
 
 
 # --- CSV export files ----------------------------------------------------------
 
 def csv_export_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of the delivered CSV export files, with file id and record number."""
     return csv_export.csv_export_scan(read_table(spark, folder, "export_files"))
 
 
@@ -178,6 +190,7 @@ def csv_export_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivered CSV file: header check, record count, short records, CRLF line ends."""
     return csv_export.export_file_validation(read_table(spark, folder, "export_files"))
 
 
@@ -200,44 +213,54 @@ def catalog_as_of(spark: SparkSession, folder: str, ts: dt.datetime = DEFAULT_AS
 
 
 def top_apps_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, the ten current apps with the most peak users."""
     return analyses.top_apps_by_label(_current(spark, folder))
 
 
 def top_labels_by_count_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ten labels by distinct apps in the current catalog, so often-crawled apps weigh once."""
     return analyses.top_labels_by_count_current(_current(spark, folder))
 
 
 # --- labels -------------------------------------------------------------------------
 
 def label_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct labels of the clean catalog."""
     return vocabulary(_catalog(spark, folder))
 
 
 def rank_labels_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label ranked by the items carrying it."""
     return analyses.rank_labels_by_count(_catalog(spark, folder))
 
 
 def rank_labels_by_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Every label ranked by estimated sales (summed owner midpoints)."""
     return analyses.rank_labels_by_sales(_catalog(spark, folder))
 
 
 def top_labels_by_count(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten labels carried by most items, with the leader flagged."""
     return analyses.top_labels_by_count(_catalog(spark, folder))
 
 
 def top_labels_by_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten labels with the greatest estimated sales, with the leader flagged."""
     return analyses.top_labels_by_sales(_catalog(spark, folder))
 
 
 def principal_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's label carried by the most items in the catalog, or 'Other'."""
     return analyses.principal_labels(_catalog(spark, folder))
 
 
 def focus_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Each item's best-selling label among the ten top sellers (items without one are absent)."""
     return analyses.focus_labels(_catalog(spark, folder))
 
 
 def label_display_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Each label's wide indicator column name and the display name read back from it."""
     return label_ops.label_display_names(vocabulary(_catalog(spark, folder)))
 
 
@@ -256,72 +279,88 @@ def unpivot_indicator_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def label_year_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Items per label and release year."""
     return analyses.label_year_counts(_catalog(spark, folder))
 
 
 def label_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
+    """Items per unordered pair of labels carried together."""
     return analyses.label_cooccurrence(_catalog(spark, folder))
 
 
 def label_sales_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated sales per label and release year."""
     return analyses.label_sales_by_year(_catalog(spark, folder))
 
 
 def label_reception_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label: items and exact medians of price, satisfaction and peak users."""
     return analyses.label_reception_stats(_catalog(spark, folder))
 
 
 def label_distinct_apps_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct apps per label across all crawls (exact for small labels)."""
     return analyses.label_distinct_apps_approx(_catalog(spark, folder))
 
 
 # --- headline figures --------------------------------------------------------------
 
 def catalog_headline(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: items, release-year range, labels and price range."""
     return analyses.catalog_headline(_catalog(spark, folder))
 
 
 def yearly_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures per release year."""
     return analyses.yearly_catalog_summary(_catalog(spark, folder))
 
 
 # --- price and satisfaction ------------------------------------------------------------
 
 def price_satisfaction_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """At most 200 paid, much-reviewed items per top-selling focus label, repeatably drawn."""
     return analyses.price_satisfaction_sample(_catalog(spark, folder))
 
 
 def price_satisfaction_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per focus label, the Pearson correlation of price and satisfaction (unsampled)."""
     return analyses.price_satisfaction_correlation(_catalog(spark, folder))
 
 
 def price_satisfaction_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per focus label, the least-squares line of satisfaction on price and its R squared."""
     return analyses.price_satisfaction_fit(_catalog(spark, folder))
 
 
 def popularity_reception(spark: SparkSession, folder: str) -> DataFrame:
+    """Active, reviewed items carrying a top-selling label, with their focus label."""
     return analyses.popularity_reception(_catalog(spark, folder))
 
 
 def satisfaction_band_flags(spark: SparkSession, folder: str) -> DataFrame:
+    """Popularity-reception items flagged when satisfaction lies in [0.80, 1.0]."""
     return analyses.satisfaction_band_flags(popularity_reception(spark, folder))
 
 
 def satisfaction_band_share_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Per focus label, the share of popularity-reception items in the high band."""
     return analyses.satisfaction_band_share_by_label(satisfaction_band_flags(spark, folder))
 
 
 # --- reception profiles ------------------------------------------------------------------
 
 def reception_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Reception profile of each active item (exact 0.85-quantile popularity threshold)."""
     return analyses.reception_profiles(_catalog(spark, folder))
 
 
 def reception_profiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Reception profiles with a sketch-based popularity threshold, for very large cohorts."""
     return analyses.reception_profiles_approx(_catalog(spark, folder))
 
 
 def profile_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Reception profiles per principal label at the default thresholds."""
     return analyses.profile_counts_by_label(reception_profiles(spark, folder))
 
 
@@ -331,42 +370,51 @@ def profile_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reception_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Reception segments of active items learned by k-means instead of fixed rules."""
     return analyses.reception_clusters(_catalog(spark, folder))
 
 
 # --- retention -----------------------------------------------------------------------------
 
 def retention_intensity(spark: SparkSession, folder: str) -> DataFrame:
+    """Engaged items with retention and skew ratios and the cohort's exact median playtime."""
     return analyses.retention_intensity(_catalog(spark, folder))
 
 
 def retention_quadrants(spark: SparkSession, folder: str) -> DataFrame:
+    """Engaged items placed in retention-by-intensity quadrants."""
     return analyses.retention_quadrants(retention_intensity(spark, folder))
 
 
 def quadrant_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """Engaged items per principal label and retention-intensity quadrant."""
     return analyses.quadrant_counts_by_label(_catalog(spark, folder))
 
 
 def label_retention_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per principal label of engaged items: exact medians of retention and skew."""
     return analyses.label_retention_stats(_catalog(spark, folder))
 
 
 def retention_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Engaged items and a sketch-based median of their lifetime playtime."""
     return analyses.retention_median_approx(_catalog(spark, folder))
 
 
 # --- further reports ----------------------------------------------------------------------------
 
 def label_satisfaction_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label and release year: items, rated items and exact median satisfaction."""
     return analyses.label_satisfaction_trend(_catalog(spark, folder))
 
 
 def price_band_reception(spark: SparkSession, folder: str) -> DataFrame:
+    """Per price band and label: items, rated items and exact median satisfaction."""
     return analyses.price_band_reception(_catalog(spark, folder))
 
 
 def app_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app: first and latest crawl and the change of peak users, reviews and price."""
     return analyses.app_metric_drift(_catalog(spark, folder))
 
 

@@ -64,6 +64,7 @@ def run_export_files(spark: SparkSession, folder: str, out: str, checkpoint: str
 
 
 def streaming_export_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the export-file stream into its record table and return the records."""
     base = output_path(spark, "stream_export_files", folder)
     run_export_files(spark, folder, f"{base}/records", f"{base}/checkpoint").awaitTermination()
     return spark.read.schema(csv_export.SCANNED_RECORD_SCHEMA).parquet(f"{base}/records")
@@ -87,11 +88,13 @@ def run_label_counts(spark: SparkSession, folder: str, out: str, checkpoint: str
 
 
 def read_label_counts(spark: SparkSession, out: str) -> DataFrame | None:
+    """The newest committed label-count version, or None before the first batch."""
     versions = [p for p in committed_children(spark, out, "version=") if has_success_marker(spark, p)]
     return spark.read.parquet(versions[-1]) if versions else None
 
 
 def streaming_label_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the export stream into the running label counts and return them."""
     base = output_path(spark, "stream_label_counts", folder)
     run_label_counts(spark, folder, f"{base}/counts", f"{base}/checkpoint").awaitTermination()
     counts = read_label_counts(spark, f"{base}/counts")
@@ -122,6 +125,7 @@ def run_current_catalog(spark: SparkSession, folder: str, out: str, checkpoint:
 
 
 def streaming_current_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the export stream into the current-catalog table and return it."""
     base = output_path(spark, "stream_current_catalog", folder)
     run_current_catalog(spark, folder, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     current = LatestTable(spark, f"{base}/table", "app_id", LATEST_ORDER).read()
@@ -151,6 +155,7 @@ def run_daily_crawl_counts(spark: SparkSession, folder: str, out: str, checkpoin
 
 
 def read_daily_crawl_counts(spark: SparkSession, out: str) -> DataFrame | None:
+    """Daily records and distinct apps from the per-(day, app) table, or None."""
     per_app = LatestTable(spark, out, ["crawl_date", "app_id"], ["n_records"]).read()
     if per_app is None:
         return None
@@ -160,6 +165,7 @@ def read_daily_crawl_counts(spark: SparkSession, out: str) -> DataFrame | None:
 
 
 def streaming_daily_crawl_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the export stream into the daily crawl counts and return them."""
     base = output_path(spark, "stream_daily_crawl_counts", folder)
     run_daily_crawl_counts(spark, folder, f"{base}/per_app", f"{base}/checkpoint").awaitTermination()
     counts = read_daily_crawl_counts(spark, f"{base}/per_app")
