@@ -65,13 +65,8 @@ CASES = {
     "app_metric_drift": (jobs.app_metric_drift, sql.APP_METRIC_DRIFT),
 }
 
-# Tables with nulls, repeated rows and repeated keys: the cleaning and label core.
-ODD_CASES = [
-    "normalize_release_dates", "coerce_numeric_columns", "owners_midpoints", "clean_catalog",
-    "date_parse_failures", "numeric_coercion_audit", "export_column_profile", "app_crawl_history",
-    "principal_labels", "top_labels_by_sales", "reception_profiles", "retention_intensity",
-    "current_catalog_upsert", "export_batch_reconciliation", "label_cooccurrence", "app_metric_drift",
-]
+# Tables with nulls, repeated rows and repeated keys: every job with reference SQL.
+ODD_CASES = sorted(CASES)
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
