@@ -14,12 +14,14 @@ size.  Instead:
 2. Counts are spread to every level they pass and accumulated in ascending
    peak order per level, giving for level k the number of items (and of
    high- and low-satisfaction items) with peak at most v.
-3. Three ordered look-ups per level answer each pair: counts at c (items
-   left out of the cohort), the values at the two sorted positions around
-   ``0.85 * (n - 1)`` (the interpolated threshold, computed exactly as
-   Spark's ``percentile`` does), and counts at t.  Each look-up is a window
-   over the union of a level's cumulative rows and its pairs' probes, so no
-   pair meets more than its own level's rows and nothing is cross-joined.
+3. Each pair's ccu_min joins the cumulative pass as a zero-count row, which
+   yields the counts at c (items left out of the cohort).  One ordered
+   look-up then finds the values at the two sorted positions around
+   ``0.85 * (n - 1)`` -- the interpolated threshold, computed exactly as
+   Spark's ``percentile`` does -- together with the counts at those values,
+   which give the counts at t.  The look-up is a window over the union of a
+   level's cumulative rows and its pairs' probes, so no pair meets more than
+   its own level's rows and nothing is cross-joined.
 """
 
 from __future__ import annotations
@@ -38,39 +40,27 @@ def _level(total_reviews: Column, thresholds: Column) -> Column:
     return F.size(F.filter(thresholds, lambda t: t <= total_reviews))
 
 
-def _asof_below(table: DataFrame, probes: DataFrame, key: str, payload: list[str]) -> DataFrame:
-    """For each probe (k, key): the payload of the table row with the greatest
-    ``v <= key`` at the same level, or NULL when there is none."""
-    t = table.select(
-        "k", F.col("v").alias("_key"), F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("pair_id"), *payload
-    )
-    p = probes.select(
-        "k", F.col(key).cast("double").alias("_key"), F.lit(1).alias("_kind"), "pair_id",
-        *[F.lit(None).cast("long").alias(c) for c in payload],
-    )
-    w = Window.partitionBy("k").orderBy("_key", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    u = t.unionByName(p)
-    looked = u.select(
-        "_kind", "pair_id", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in payload]
-    )
-    return looked.where(F.col("_kind") == 1).drop("_kind")
+def _side(which: str, col: str) -> Column:
+    # The value of ``col`` on the probe row of one side ('lo' or 'hi').
+    return F.max(F.when(F.col("which") == which, F.col(col)))
 
 
 def _value_at_rank(table: DataFrame, probes: DataFrame) -> DataFrame:
     """For each probe (k, pair_id, which, rank): the smallest peak v of level k
-    whose cumulative count reaches ``rank``.
+    whose cumulative count reaches ``rank``, with the cumulative counts at v.
 
     Rows are walked in descending cumulative count (table rows before probes
-    on ties), so the answer is the last table value seen before the probe: a
+    on ties), so the answer is the last table row seen before the probe: a
     running frame that Spark evaluates incrementally.
     """
+    payload = ["v", "cum_all", "cum_hi", "cum_lo"]
     t = table.select(
         "k", F.col("cum_all").alias("_key"), F.lit(1).alias("_kind"),
-        F.lit(None).cast("long").alias("pair_id"), F.lit(None).cast("string").alias("which"), "v",
+        F.lit(None).cast("long").alias("pair_id"), F.lit(None).cast("string").alias("which"), *payload,
     )
     p = probes.select(
         "k", F.col("rank").alias("_key"), F.lit(0).alias("_kind"), "pair_id", "which",
-        F.lit(None).cast("double").alias("v"),
+        F.lit(None).cast("double").alias("v"), *[F.lit(None).cast("long").alias(c) for c in payload[1:]],
     )
     w = (
         Window.partitionBy("k")
@@ -78,7 +68,7 @@ def _value_at_rank(table: DataFrame, probes: DataFrame) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, 0)
     )
     u = t.unionByName(p)
-    looked = u.select("_kind", "pair_id", "which", F.last("v", ignorenulls=True).over(w).alias("v"))
+    looked = u.select("_kind", "pair_id", "which", *[F.last(c, ignorenulls=True).over(w).alias(c) for c in payload])
     return looked.where(F.col("_kind") == 0).drop("_kind")
 
 
@@ -115,32 +105,42 @@ def profile_threshold_sweep(
         .groupBy("k", "v")
         .agg(F.sum("n_all").alias("n_all"), F.sum("n_hi").alias("n_hi"), F.sum("n_lo").alias("n_lo"))
     )
-    w_cum = Window.partitionBy("k").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    cum = per_level.select(
-        "k",
-        "v",
-        F.sum("n_all").over(w_cum).alias("cum_all"),
-        F.sum("n_hi").over(w_cum).alias("cum_hi"),
-        F.sum("n_lo").over(w_cum).alias("cum_lo"),
-    )
-    # The cumulative table (levels x distinct peak values) is read by three
-    # look-ups; a reliable checkpoint keeps them from replaying the catalog.
-    work_dir(cum.sparkSession)
-    cum = cum.checkpoint(eager=True)
-    totals = cum.groupBy("k").agg(
-        F.max("cum_all").alias("tot_all"), F.max("cum_hi").alias("tot_hi"), F.max("cum_lo").alias("tot_lo")
-    )
-
     keyed = pairs.select(
         "pair_id",
         "ccu_min",
         "reviews_min",
         F.array_position(thresholds, F.col("reviews_min").cast("double")).cast("int").alias("k"),
     )
+    # Each pair's ccu_min rides along in the cumulative pass as a zero-count
+    # row placed after the table rows of equal value, so the running sums at
+    # it count the items left out of the cohort (peak <= ccu_min).
+    table_rows = per_level.select("k", "v", "n_all", "n_hi", "n_lo", F.lit(0).alias("_kind"), F.lit(None).cast("long").alias("pair_id"))
+    c_probes = keyed.select(
+        "k", F.col("ccu_min").cast("double").alias("v"), *[F.lit(0).cast("long").alias(c) for c in ("n_all", "n_hi", "n_lo")],
+        F.lit(1).alias("_kind"), "pair_id",
+    )
+    w_cum = Window.partitionBy("k").orderBy("v", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    combined = table_rows.unionByName(c_probes).select(
+        "k",
+        "v",
+        "_kind",
+        "pair_id",
+        F.sum("n_all").over(w_cum).alias("cum_all"),
+        F.sum("n_hi").over(w_cum).alias("cum_hi"),
+        F.sum("n_lo").over(w_cum).alias("cum_lo"),
+    )
+    # The cumulative table (levels x distinct peak values) is read by the
+    # look-ups below; a reliable checkpoint keeps them from replaying the catalog.
+    work_dir(combined.sparkSession)
+    combined = combined.checkpoint(eager=True)
+    cum = combined.where(F.col("_kind") == 0).select("k", "v", "cum_all", "cum_hi", "cum_lo")
     payload = ["cum_all", "cum_hi", "cum_lo"]
-    at_c = _asof_below(cum, keyed, "ccu_min", payload).select(
+    at_c = combined.where(F.col("_kind") == 1).select(
         "pair_id", *[F.coalesce(F.col(c), F.lit(0)).alias(f"{c}_c") for c in payload]
     )
+    totals = cum.groupBy("k").agg(
+        F.max("cum_all").alias("tot_all"), F.max("cum_hi").alias("tot_hi"), F.max("cum_lo").alias("tot_lo")
+    )
     base = (
         keyed.join(at_c, "pair_id")
         .join(totals, "k", "left")
@@ -165,8 +165,10 @@ def profile_threshold_sweep(
         _value_at_rank(cum, probes)
         .groupBy("pair_id")
         .agg(
-            F.max(F.when(F.col("which") == "lo", F.col("v"))).alias("v_lo"),
-            F.max(F.when(F.col("which") == "hi", F.col("v"))).alias("v_hi"),
+            _side("lo", "v").alias("v_lo"),
+            _side("hi", "v").alias("v_hi"),
+            *[_side("lo", c).alias(f"{c}_lo") for c in payload],
+            *[_side("hi", c).alias(f"{c}_hi") for c in payload],
         )
     )
     interp = (F.col("hi_i").cast("double") - F.col("pos")) * F.col("v_lo") + (
@@ -176,10 +178,14 @@ def profile_threshold_sweep(
         "threshold",
         F.when((F.col("lo_i") == F.col("hi_i")) | (F.col("v_lo") == F.col("v_hi")), F.col("v_lo")).otherwise(interp),
     )
-    at_t = _asof_below(cum, with_t.select("k", "pair_id", "threshold"), "threshold", payload).select(
-        "pair_id", *[F.coalesce(F.col(c), F.lit(0)).alias(f"{c}_t") for c in payload]
-    )
-    counted = with_t.join(at_t, "pair_id")
+    # v_lo and v_hi are neighbours in sorted order, so no peak value lies
+    # strictly between them: the counts at the threshold are those at v_lo,
+    # or at v_hi when the threshold reaches it.
+    at_t = {
+        c: F.when(F.col("threshold") >= F.col("v_hi"), F.col(f"{c}_hi")).otherwise(F.col(f"{c}_lo"))
+        for c in payload
+    }
+    counted = with_t.withColumns({f"{c}_t": at_t[c] for c in payload})
     blockbuster = F.col("tot_hi") - F.col("cum_hi_t")
     hidden_gem = F.col("cum_hi_t") - F.col("cum_hi_c")
     polarized = F.col("tot_lo") - F.col("cum_lo_t")
