@@ -412,3 +412,35 @@ def app_metric_drift(catalog: DataFrame) -> DataFrame:
         (F.col("l.total_reviews") - F.col("f.total_reviews")).alias("total_reviews_change"),
         (F.col("l.price") - F.col("f.price")).alias("price_change"),
     )
+
+
+def developer_portfolio(current: DataFrame) -> DataFrame:
+    """Per developer of the current catalog (one row per app): apps, distinct
+    labels covered, summed owner midpoints and the exact median satisfaction.
+
+    The developer text is taken as stored; apps without one are left out.
+    """
+    apps = current.where(F.col("developers").isNotNull())
+    per_dev = apps.groupBy("developers").agg(
+        F.count(F.lit(1)).alias("n_apps"),
+        F.coalesce(F.sum("owners_mid"), F.lit(0.0)).alias("total_owners"),
+    )
+    labels = (
+        explode_labels(apps, "developers")
+        .groupBy("developers", "label")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("developers")
+        .agg(F.count(F.lit(1)).alias("n_labels"))
+    )
+    medians = grouped_exact_medians(apps, ["developers"], {"median_satisfaction": "satisfaction_ratio"})
+    return (
+        per_dev.join(labels, "developers", "left")
+        .join(medians, "developers", "left")
+        .select(
+            F.col("developers").alias("developer"),
+            "n_apps",
+            F.coalesce(F.col("n_labels"), F.lit(0)).cast("bigint").alias("n_labels"),
+            "total_owners",
+            "median_satisfaction",
+        )
+    )

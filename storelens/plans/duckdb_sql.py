@@ -460,3 +460,15 @@ ends AS (
 SELECT app_id, n_records, f.t AS first_crawled_at, l.t AS last_crawled_at, f.p AS first_peak_ccu,
   l.p AS last_peak_ccu, l.p - f.p AS peak_ccu_change, l.r - f.r AS total_reviews_change, l.c - f.c AS price_change
 FROM ends"""
+
+DEVELOPER_PORTFOLIO = f"""WITH {CATALOG_CTES},
+current AS (
+  SELECT * FROM catalog
+  QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY crawled_at DESC, record_id DESC) = 1
+)
+SELECT c.developers AS developer, count(*) AS n_apps,
+  coalesce((SELECT count(DISTINCT l) FROM (SELECT unnest(c2.labels) AS l FROM current c2
+            WHERE c2.developers = c.developers)), 0) AS n_labels,
+  coalesce(sum(c.owners_mid), 0.0) AS total_owners,
+  quantile_cont(c.satisfaction_ratio, 0.5) AS median_satisfaction
+FROM current c WHERE c.developers IS NOT NULL GROUP BY c.developers"""

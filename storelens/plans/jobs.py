@@ -418,6 +418,11 @@ def app_metric_drift(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.app_metric_drift(_catalog(spark, folder))
 
 
+def developer_portfolio(spark: SparkSession, folder: str) -> DataFrame:
+    """Per developer of the current catalog: apps, labels, summed owner midpoints, median satisfaction."""
+    return analyses.developer_portfolio(_current(spark, folder))
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:

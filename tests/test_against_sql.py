@@ -63,6 +63,7 @@ CASES = {
     "label_satisfaction_trend": (jobs.label_satisfaction_trend, sql.LABEL_SATISFACTION_TREND),
     "price_band_reception": (jobs.price_band_reception, sql.PRICE_BAND_RECEPTION),
     "app_metric_drift": (jobs.app_metric_drift, sql.APP_METRIC_DRIFT),
+    "developer_portfolio": (jobs.developer_portfolio, sql.DEVELOPER_PORTFOLIO),
 }
 
 # Tables with nulls, repeated rows and repeated keys: every job with reference SQL.
