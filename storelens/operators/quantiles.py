@@ -3,9 +3,9 @@
 Exact quantiles are linearly interpolated between the sorted values at
 position ``q * (n - 1)`` (Spark's ``percentile``).  Spark's own aggregate
 keeps all distinct values of a group in one task; ``grouped_exact_quantiles``
-instead counts values per distinct value, range-partitions them and finds
-the two values by rank, so neither a large group nor many distinct values
-land in one task.
+uses it only after checking that no group has more than a bounded number of
+distinct values, and otherwise range-partitions the values and finds the two
+values around each position by rank, so a large group is spread over tasks.
 """
 
 from __future__ import annotations
@@ -22,8 +22,9 @@ MAX_VALUES_IN_ONE_TASK = 1_000_000
 def exact_quantile(df: DataFrame, col: str, q: float, out: str = "value") -> DataFrame:
     """One row: the exact ``q`` quantile of the non-NULL values of ``col`` (NULL if none).
 
-    Computed with ``grouped_exact_quantiles`` and no group key, so no task
-    ever holds more than its range partition of the distinct values.
+    Computed with ``grouped_exact_quantiles`` and no group key: Spark's
+    ``percentile`` while the distinct values are few enough for one task,
+    range partitioning beyond that.
     """
     per_group = grouped_exact_quantiles(df, [], col, {out: q})
     return per_group.agg(F.max(out).alias(out))
@@ -151,13 +152,24 @@ def range_partitioned_quantiles(
     targets = totals.select(
         *[F.col(c).alias(f"_t_{i}") for i, c in enumerate(g)], "_n", F.explode(F.array(*probes)).alias("_t")
     ).select(*[f"_t_{i}" for i in range(len(g))], "_n", "_t.*")
-    cond = [F.col(c).eqNullSafe(F.col(f"_t_{i}")) for i, c in enumerate(g)] + [
-        F.col("_lo_rank") <= F.col("_r"),
-        F.col("_r") < F.col("_hi_rank"),
-    ]
-    hits = ranked.select(*g, "_v", "_lo_rank", "_hi_rank").join(targets, cond).select(
-        *g, "_n", "_q", "_side", "_r", "_pos", "_v"
-    )
+    left = ranked.select(*g, "_v", "_lo_rank", "_hi_rank")
+    if g:
+        cond = [F.col(c).eqNullSafe(F.col(f"_t_{i}")) for i, c in enumerate(g)] + [
+            F.col("_lo_rank") <= F.col("_r"),
+            F.col("_r") < F.col("_hi_rank"),
+        ]
+        hits = left.join(targets, cond).select(*g, "_n", "_q", "_side", "_r", "_pos", "_v")
+    else:
+        # One group: its probes (two per quantile) travel as one array value.
+        probe_array = targets.agg(F.collect_list(F.struct("_n", "_q", "_side", "_r", "_pos")).alias("_a")).scalar()
+        inside = F.filter(
+            F.col("_probes"), lambda t: (F.col("_lo_rank") <= t["_r"]) & (t["_r"] < F.col("_hi_rank"))
+        )
+        hits = (
+            left.withColumn("_probes", probe_array)
+            .select("_v", F.explode(inside).alias("_t"))
+            .select("_t._n", "_t._q", "_t._side", "_t._r", "_t._pos", "_v")
+        )
     picked = hits.groupBy(*g, "_n", "_q").agg(
         F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo_v"),
         F.max(F.when(F.col("_side") == "lo", F.col("_r"))).alias("_lo_r"),

@@ -153,3 +153,15 @@ def test_grouped_quantiles_with_a_hot_group(spark):
     medians = {r.g: (r.mv, r.mw) for r in grouped_exact_medians(df, ["g"], {"mv": "v", "mw": "w"}).collect()}
     assert medians["single"] == (2.5, None)
     assert medians["hot"][1] == float(np.median([w for g, _, w in rows if g == "hot"]))
+
+
+def test_range_partitioned_quantile_without_groups(spark):
+    from storelens.operators.quantiles import range_partitioned_quantiles
+
+    vals = [float(x) for x in np.random.default_rng(2).normal(size=5000)] + [0.5] * 700
+    df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double").repartition(9)
+    row = range_partitioned_quantiles(df, [], "v", {"m": 0.5, "p": 0.85, "top": 1.0}, count_as="n").first()
+    assert row.n == len(vals)
+    assert row.m == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
+    assert row.p == pytest.approx(float(np.quantile(vals, 0.85)), abs=1e-12)
+    assert row.top == max(vals)
