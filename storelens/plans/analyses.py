@@ -26,6 +26,7 @@ from storelens.operators.labels import (
 )
 from storelens.operators.quantiles import approx_quantile, exact_quantile_value, grouped_exact_medians
 from storelens.operators.sampling import stratified_sample
+from storelens.operators.sequences import with_previous
 from storelens.operators.stats import linear_fit_by_group, pearson_by_group
 
 # Distinct-count estimates at or below this are replaced by exact counts.
@@ -444,3 +445,32 @@ def developer_portfolio(current: DataFrame) -> DataFrame:
             "median_satisfaction",
         )
     )
+
+
+def review_velocity(catalog: DataFrame) -> DataFrame:
+    """Per app: how fast reviews accrue between consecutive clean crawls.
+
+    Each crawl is paired with the app's previous crawl (by crawl time, then
+    record id) with ``with_previous``, so the constantly crawled app is not
+    gathered into one task.  An interval's velocity is the change of total
+    reviews per day; intervals of zero length or with unknown totals have
+    none.  Output: n_intervals (intervals with a velocity), median and
+    maximum reviews per day (exact median), and total reviews gained.
+    """
+    cols = ["crawled_at", "total_reviews"]
+    paired = with_previous(catalog.select("app_id", "record_id", *cols), "app_id", ["crawled_at", "record_id"], cols)
+    # Crawl times carry no time zone, so the difference is taken as stored.
+    days = F.timestamp_diff("MICROSECOND", F.col("prev_crawled_at"), F.col("crawled_at")) / F.lit(86400e6)
+    gained = F.col("total_reviews") - F.col("prev_total_reviews")
+    intervals = paired.where(F.col("prev_crawled_at").isNotNull()).select(
+        "app_id", gained.alias("gained"), F.when(days > 0, gained / days).alias("per_day")
+    )
+    stats = intervals.groupBy("app_id").agg(
+        F.count("per_day").alias("n_intervals"),
+        F.max("per_day").alias("max_reviews_per_day"),
+        F.coalesce(F.sum("gained"), F.lit(0.0)).alias("reviews_gained"),
+    )
+    medians = grouped_exact_medians(intervals, ["app_id"], {"median_reviews_per_day": "per_day"})
+    return stats.join(medians, "app_id", "left").select(
+        "app_id", "n_intervals", "median_reviews_per_day", "max_reviews_per_day", "reviews_gained"
+    )

@@ -472,3 +472,19 @@ SELECT c.developers AS developer, count(*) AS n_apps,
   coalesce(sum(c.owners_mid), 0.0) AS total_owners,
   quantile_cont(c.satisfaction_ratio, 0.5) AS median_satisfaction
 FROM current c WHERE c.developers IS NOT NULL GROUP BY c.developers"""
+
+REVIEW_VELOCITY = f"""WITH {CATALOG_CTES},
+paired AS (
+  SELECT app_id, crawled_at, total_reviews,
+    lag(crawled_at) OVER w AS prev_t, lag(total_reviews) OVER w AS prev_r
+  FROM catalog WINDOW w AS (PARTITION BY app_id ORDER BY crawled_at, record_id)
+),
+intervals AS (
+  SELECT app_id, total_reviews - prev_r AS gained,
+    CASE WHEN epoch_us(crawled_at) - epoch_us(prev_t) > 0
+         THEN (total_reviews - prev_r) / ((epoch_us(crawled_at) - epoch_us(prev_t)) / 86400e6) END AS per_day
+  FROM paired WHERE prev_t IS NOT NULL
+)
+SELECT app_id, count(per_day) AS n_intervals, quantile_cont(per_day, 0.5) AS median_reviews_per_day,
+  max(per_day) AS max_reviews_per_day, coalesce(sum(gained), 0.0) AS reviews_gained
+FROM intervals GROUP BY app_id"""

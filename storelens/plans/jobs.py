@@ -423,6 +423,11 @@ def developer_portfolio(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.developer_portfolio(_current(spark, folder))
 
 
+def review_velocity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per app: reviews gained per day between consecutive crawls (median and maximum)."""
+    return analyses.review_velocity(_catalog(spark, folder))
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:

@@ -64,6 +64,7 @@ CASES = {
     "price_band_reception": (jobs.price_band_reception, sql.PRICE_BAND_RECEPTION),
     "app_metric_drift": (jobs.app_metric_drift, sql.APP_METRIC_DRIFT),
     "developer_portfolio": (jobs.developer_portfolio, sql.DEVELOPER_PORTFOLIO),
+    "review_velocity": (jobs.review_velocity, sql.REVIEW_VELOCITY),
 }
 
 # Tables with nulls, repeated rows and repeated keys: every job with reference SQL.
