@@ -474,3 +474,39 @@ def review_velocity(catalog: DataFrame) -> DataFrame:
     return stats.join(medians, "app_id", "left").select(
         "app_id", "n_intervals", "median_reviews_per_day", "max_reviews_per_day", "reviews_gained"
     )
+
+
+def label_churn_by_crawl_month(catalog: DataFrame) -> DataFrame:
+    """Per label and crawl month: distinct apps whose labels gained or lost it
+    between consecutive clean crawls (the month of the later crawl).
+
+    Crawls are paired per app with ``with_previous``; an app's first crawl
+    changes nothing.  Labels are compared as sets.
+    """
+    paired = with_previous(
+        catalog.select("app_id", "record_id", "crawled_at", "labels"),
+        "app_id",
+        ["crawled_at", "record_id"],
+        ["labels"],
+    ).where(F.col("prev_labels").isNotNull())
+    month = F.date_trunc("month", F.col("crawled_at")).cast("date")
+    changes = paired.select(
+        "app_id",
+        month.alias("crawl_month"),
+        F.array_except("labels", "prev_labels").alias("gained"),
+        F.array_except("prev_labels", "labels").alias("lost"),
+    )
+    events = changes.select(
+        "app_id",
+        "crawl_month",
+        F.explode(
+            F.concat(
+                F.transform("gained", lambda l: F.struct(l.alias("label"), F.lit(True).alias("is_gain"))),
+                F.transform("lost", lambda l: F.struct(l.alias("label"), F.lit(False).alias("is_gain"))),
+            )
+        ).alias("e"),
+    ).select("app_id", "crawl_month", "e.label", "e.is_gain")
+    return events.groupBy("label", "crawl_month").agg(
+        F.count_distinct(F.when(F.col("is_gain"), F.col("app_id"))).alias("n_apps_gained"),
+        F.count_distinct(F.when(~F.col("is_gain"), F.col("app_id"))).alias("n_apps_lost"),
+    )

@@ -488,3 +488,19 @@ intervals AS (
 SELECT app_id, count(per_day) AS n_intervals, quantile_cont(per_day, 0.5) AS median_reviews_per_day,
   max(per_day) AS max_reviews_per_day, coalesce(sum(gained), 0.0) AS reviews_gained
 FROM intervals GROUP BY app_id"""
+
+LABEL_CHURN_BY_CRAWL_MONTH = f"""WITH {CATALOG_CTES},
+paired AS (
+  SELECT app_id, crawled_at, labels, lag(labels) OVER w AS prev_labels
+  FROM catalog WINDOW w AS (PARTITION BY app_id ORDER BY crawled_at, record_id)
+),
+events AS (
+  SELECT app_id, CAST(date_trunc('month', crawled_at) AS DATE) AS crawl_month, unnest(list_filter(labels, lambda l: NOT list_contains(prev_labels, l))) AS label, true AS is_gain
+  FROM paired WHERE prev_labels IS NOT NULL
+  UNION ALL
+  SELECT app_id, CAST(date_trunc('month', crawled_at) AS DATE), unnest(list_filter(prev_labels, lambda l: NOT list_contains(labels, l))), false
+  FROM paired WHERE prev_labels IS NOT NULL
+)
+SELECT label, crawl_month, count(DISTINCT app_id) FILTER (WHERE is_gain) AS n_apps_gained,
+  count(DISTINCT app_id) FILTER (WHERE NOT is_gain) AS n_apps_lost
+FROM events GROUP BY label, crawl_month"""

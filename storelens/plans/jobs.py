@@ -428,6 +428,11 @@ def review_velocity(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.review_velocity(_catalog(spark, folder))
 
 
+def label_churn_by_crawl_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label and crawl month: apps that gained or lost the label since their previous crawl."""
+    return analyses.label_churn_by_crawl_month(_catalog(spark, folder))
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:

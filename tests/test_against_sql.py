@@ -65,6 +65,7 @@ CASES = {
     "app_metric_drift": (jobs.app_metric_drift, sql.APP_METRIC_DRIFT),
     "developer_portfolio": (jobs.developer_portfolio, sql.DEVELOPER_PORTFOLIO),
     "review_velocity": (jobs.review_velocity, sql.REVIEW_VELOCITY),
+    "label_churn_by_crawl_month": (jobs.label_churn_by_crawl_month, sql.LABEL_CHURN_BY_CRAWL_MONTH),
 }
 
 # Tables with nulls, repeated rows and repeated keys: every job with reference SQL.
