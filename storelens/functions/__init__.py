@@ -8,6 +8,7 @@ from storelens.functions.labels import (
     split_labels,
     indicator_name,
     display_name,
+    parse_quoted_list,
 )
 from storelens.functions.ranges import range_midpoint
 from storelens.functions.ratios import clipped_ratio, satisfaction, bubble_size
@@ -23,6 +24,7 @@ __all__ = [
     "split_labels",
     "indicator_name",
     "display_name",
+    "parse_quoted_list",
     "range_midpoint",
     "clipped_ratio",
     "satisfaction",

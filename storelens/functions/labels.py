@@ -42,3 +42,10 @@ def indicator_name(label: Column, prefix: str = INDICATOR_PREFIX) -> Column:
 def display_name(name: Column, prefix: str = INDICATOR_PREFIX) -> Column:
     """Label shown for an indicator column: every prefix removed, '_' as space."""
     return F.replace(F.replace(name, F.lit(prefix), F.lit("")), F.lit("_"), F.lit(" "))
+
+
+def parse_quoted_list(c: Column) -> Column:
+    """List text such as ``['English', 'Spanish - Spain']`` to a sorted array of
+    distinct items (the text between single quotes); NULL gives an empty array."""
+    items = F.regexp_extract_all(F.coalesce(c, F.lit("")), F.lit(r"'([^']*)'"), F.lit(1))
+    return F.array_sort(F.array_distinct(F.filter(items, lambda t: F.length(t) > 0)))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions import bubble_size, classify_profile
+from storelens.functions import bubble_size, classify_profile, parse_quoted_list
 from storelens.operators import cohorts
 from storelens.operators.clustering import reception_segments
 from storelens.operators.labels import (
@@ -510,3 +510,28 @@ def label_churn_by_crawl_month(catalog: DataFrame) -> DataFrame:
         F.count_distinct(F.when(F.col("is_gain"), F.col("app_id"))).alias("n_apps_gained"),
         F.count_distinct(F.when(~F.col("is_gain"), F.col("app_id"))).alias("n_apps_lost"),
     )
+
+
+def language_reach(current: DataFrame) -> DataFrame:
+    """Per supported language of the current catalog (one row per app): apps,
+    distinct labels among them and their exact median satisfaction."""
+    apps = current.select("app_id", "labels", "satisfaction_ratio", F.explode(parse_quoted_list(F.col("supported_languages"))).alias("language"))
+    per_lang = apps.groupBy("language").agg(F.count(F.lit(1)).alias("n_apps"))
+    labels = (
+        apps.select("language", F.explode("labels").alias("label"))
+        .groupBy("language", "label")
+        .agg(F.lit(1).alias("_one"))
+        .groupBy("language")
+        .agg(F.count(F.lit(1)).alias("n_labels"))
+    )
+    medians = grouped_exact_medians(apps, ["language"], {"median_satisfaction": "satisfaction_ratio"})
+    return (
+        per_lang.join(labels, "language", "left")
+        .join(medians, "language", "left")
+        .select(
+            "language",
+            "n_apps",
+            F.coalesce(F.col("n_labels"), F.lit(0)).cast("bigint").alias("n_labels"),
+            "median_satisfaction",
+        )
+    )

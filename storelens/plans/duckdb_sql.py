@@ -504,3 +504,20 @@ events AS (
 SELECT label, crawl_month, count(DISTINCT app_id) FILTER (WHERE is_gain) AS n_apps_gained,
   count(DISTINCT app_id) FILTER (WHERE NOT is_gain) AS n_apps_lost
 FROM events GROUP BY label, crawl_month"""
+
+LANGUAGE_REACH = f"""WITH {CATALOG_CTES},
+current AS (
+  SELECT * FROM catalog
+  QUALIFY row_number() OVER (PARTITION BY app_id ORDER BY crawled_at DESC, record_id DESC) = 1
+),
+langs AS (
+  SELECT app_id, labels, satisfaction_ratio,
+    unnest(list_distinct(list_filter(regexp_extract_all(coalesce(supported_languages, ''), '''([^'']*)''', 1),
+                                     lambda t: length(t) > 0))) AS language
+  FROM current
+),
+lang_labels AS (SELECT language, unnest(labels) AS label FROM langs)
+SELECT l.language, count(*) AS n_apps,
+  coalesce((SELECT count(DISTINCT label) FROM lang_labels x WHERE x.language = l.language), 0) AS n_labels,
+  quantile_cont(l.satisfaction_ratio, 0.5) AS median_satisfaction
+FROM langs l GROUP BY l.language"""

@@ -433,6 +433,11 @@ def label_churn_by_crawl_month(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.label_churn_by_crawl_month(_catalog(spark, folder))
 
 
+def language_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per supported language of the current catalog: apps, labels and median satisfaction."""
+    return analyses.language_reach(_current(spark, folder))
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:

@@ -66,6 +66,7 @@ CASES = {
     "developer_portfolio": (jobs.developer_portfolio, sql.DEVELOPER_PORTFOLIO),
     "review_velocity": (jobs.review_velocity, sql.REVIEW_VELOCITY),
     "label_churn_by_crawl_month": (jobs.label_churn_by_crawl_month, sql.LABEL_CHURN_BY_CRAWL_MONTH),
+    "language_reach": (jobs.language_reach, sql.LANGUAGE_REACH),
 }
 
 # Tables with nulls, repeated rows and repeated keys: every job with reference SQL.
