@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what each fixed-result job returns.
+"""Oracle SQL (DuckDB dialect) stating what each fixed-result job returns.
 
 The statements read the export tables as views named after them
 (``app_snapshots``, ``export_batches``, ``export_files``,

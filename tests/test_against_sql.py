@@ -1,4 +1,4 @@
-"""Each job equals its reference SQL (DuckDB) on the shared test tables."""
+"""Each job equals its oracle SQL (DuckDB) on the shared test tables."""
 
 import os
 
@@ -69,7 +69,7 @@ CASES = {
     "language_reach": (jobs.language_reach, sql.LANGUAGE_REACH),
 }
 
-# Tables with nulls, repeated rows and repeated keys: every job with reference SQL.
+# Tables with nulls, repeated rows and repeated keys: every job with oracle SQL.
 ODD_CASES = sorted(CASES)
 
 
