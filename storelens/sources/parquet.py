@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.sources.files import has_success_marker
+from storelens.sources.files import committed_children, has_success_marker
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:
@@ -18,15 +20,25 @@ def parquet_scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def complete_builds(spark: SparkSession, path: str) -> list[str]:
+    """The complete builds under ``path`` (``build=*`` folders with ``_SUCCESS``), oldest first."""
+    return [p for p in committed_children(spark, path, "build=") if has_success_marker(spark, p)]
+
+
 def materialize_if_absent(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> tuple[DataFrame, bool]:
-    """Load the table at ``path``, building it first if no complete copy exists.
+    """Load the table kept at ``path``, building it first if no complete copy exists.
 
-    A copy is complete when its ``_SUCCESS`` marker exists, so a write that
-    stopped half-way is rebuilt.  There is no staleness check.  Returns the
-    loaded table and whether it was built.
+    Each build writes its own ``build=<time>-<id>`` folder and readers take the
+    oldest complete one, so a write that stopped half-way is ignored and
+    rebuilt, and builders racing on the same path never overwrite each other.
+    There is no staleness check.  Returns the loaded table and whether this
+    call built it.
     """
+    done = complete_builds(spark, path)
     built = False
-    if not has_success_marker(spark, path):
-        parquet_sink(build(), path)
+    if not done:
+        target = f"{path.rstrip('/')}/build={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        build().write.mode("errorifexists").parquet(target)
         built = True
-    return parquet_scan(spark, path), built
+        done = complete_builds(spark, path)
+    return parquet_scan(spark, done[0]), built
