@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from storelens.functions import display_name, indicator_name
 from storelens.schema import DEFAULT_LABEL, INDICATOR_PREFIX
 
-# Full rankings up to this many labels are shipped to items as one array.
-MAX_INLINE_LABELS = 2000
+# Full rankings up to this many labels are shipped to items as one array;
+# each item label is looked up by a scan of it, so the bound also caps the
+# per-row work.  Larger vocabularies use a join.
+MAX_INLINE_LABELS = 256
 # Wide indicator tables are refused beyond this many label columns.
 MAX_INDICATOR_COLUMNS = 5000
 
