@@ -209,7 +209,9 @@ def current_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_as_of(spark: SparkSession, folder: str, ts: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Each app's latest clean record crawled at or before ``ts``."""
-    return as_of(_catalog(spark, folder), F.lit(ts).cast("timestamp_ntz"), "app_id", LATEST_ORDER)
+    # Built from text: crawl times carry no time zone, and neither may the bound.
+    bound = F.lit(ts.isoformat(sep=" ")).cast("timestamp_ntz")
+    return as_of(_catalog(spark, folder), bound, "app_id", LATEST_ORDER)
 
 
 def top_apps_by_label(spark: SparkSession, folder: str) -> DataFrame:
