@@ -21,6 +21,8 @@ def physical(df) -> str:
 
 @pytest.fixture(scope="module")
 def raw(spark, data_dir):
+    # Cached frames of other tests would replace these plans by cache scans.
+    spark.catalog.clearCache()
     return read_table(spark, os.path.join(data_dir, "sf0.01"), "app_snapshots")
 
 
@@ -28,7 +30,8 @@ def test_cleaning_is_one_exchange_and_no_python(raw):
     plan = physical(clean_catalog(raw))
     assert not any(n in plan for n in PYTHON_NODES)
     exchanges = re.findall(r"Exchange (\w+)\(([^)]*)", plan)
-    assert len(exchanges) == 1 and exchanges[0][0] == "hashpartitioning" and "record_id" in exchanges[0][1]
+    assert len(exchanges) == 1, exchanges
+    assert exchanges[0][0] == "hashpartitioning" and "record_id" in exchanges[0][1], exchanges
 
 
 def test_scan_reads_only_needed_columns(raw):
