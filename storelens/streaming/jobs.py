@@ -35,6 +35,9 @@ from storelens.sources.tables import read_table_stream
 LATEST_ORDER = ("crawled_at", "record_id")
 # Keyed output tables are compacted after every this many micro-batches.
 COMPACT_EVERY = 50
+# Source files taken per micro-batch, so a large backlog is drained in
+# bounded batches (the available-now trigger honours the limit).
+MAX_FILES_PER_TRIGGER = 1000
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,7 +60,7 @@ def _start(writer, checkpoint: str, available_now: bool, path: str | None = None
 
 def run_export_files(spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Parse arriving export files and append their records to a Parquet table."""
-    files = read_table_stream(spark, folder, "export_files")
+    files = read_table_stream(spark, folder, "export_files", MAX_FILES_PER_TRIGGER)
     records = csv_export.csv_export_scan(files)
     writer = records.writeStream.format("parquet").outputMode("append")
     return _start(writer, checkpoint, available_now, out)
@@ -74,7 +77,7 @@ def streaming_export_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_label_counts(spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running item counts per label over distinct clean records."""
-    raw = read_table_stream(spark, folder, "app_snapshots")
+    raw = read_table_stream(spark, folder, "app_snapshots", MAX_FILES_PER_TRIGGER)
     records = clean_records(raw).select("record_id", "labels").dropDuplicates(["record_id"])
     counts = records.select(F.explode("labels").alias("label")).groupBy("label").agg(
         F.count(F.lit(1)).alias("n_items")
@@ -107,7 +110,7 @@ def streaming_label_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_current_catalog(spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Upsert each app's latest clean record into a table keyed by app id."""
-    raw = read_table_stream(spark, folder, "app_snapshots")
+    raw = read_table_stream(spark, folder, "app_snapshots", MAX_FILES_PER_TRIGGER)
     clean = clean_records(raw)
     cols = clean.columns
     latest = clean.groupBy("app_id").agg(
@@ -138,7 +141,7 @@ def streaming_current_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_daily_crawl_counts(spark: SparkSession, folder: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Distinct records per (crawl day, app), merged by key as they arrive."""
-    raw = read_table_stream(spark, folder, "app_snapshots")
+    raw = read_table_stream(spark, folder, "app_snapshots", MAX_FILES_PER_TRIGGER)
     records = raw.select(
         "record_id", "app_id", F.to_date("crawled_at").alias("crawl_date")
     ).dropDuplicates(["record_id"])

@@ -115,3 +115,25 @@ def test_streaming_export_files_matches_scan(spark, data_dir):
     again = streaming.streaming_export_files(spark, folder)
     scanned = jobs.csv_export_scan(spark, folder)
     assert same(streamed, scanned) and same(again, scanned)
+
+
+def test_streams_in_small_batches_with_compaction(spark, data_dir, scratch, monkeypatch):
+    folder = os.path.join(data_dir, "sf0.01")
+    src = os.path.join(scratch, "src")
+    table_dir = os.path.join(src, "app_snapshots.parquet")
+    _split_table(os.path.join(folder, "app_snapshots.parquet"), table_dir, 4)
+    monkeypatch.setattr(streaming, "MAX_FILES_PER_TRIGGER", 1)
+    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
+    out, ckpt = os.path.join(scratch, "cur", "out"), os.path.join(scratch, "cur", "ckpt")
+    streaming.run_current_catalog(spark, src, out, ckpt).awaitTermination()
+    table = LatestTable(spark, out, "app_id", ("crawled_at", "record_id"))
+    assert len(table.parts()) == 4 and len(table._bases()) == 1
+    raw = spark.read.parquet(os.path.join(folder, "app_snapshots.parquet"))
+    assert same(table.read(), latest_per_key(clean_catalog(raw), "app_id", ("crawled_at", "record_id")))
+    daily_out = os.path.join(scratch, "daily", "out")
+    streaming.run_daily_crawl_counts(spark, src, daily_out, os.path.join(scratch, "daily", "ckpt")).awaitTermination()
+    distinct = raw.dropDuplicates(["record_id"]).withColumn("crawl_date", F.to_date("crawled_at"))
+    expected = distinct.groupBy("crawl_date").agg(
+        F.count(F.lit(1)).alias("n_records"), F.count_distinct("app_id").alias("n_apps")
+    )
+    assert same(streaming.read_daily_crawl_counts(spark, daily_out), expected)
