@@ -24,8 +24,14 @@ def available_jobs() -> dict:
     found = {}
     for module in (jobs, streaming_jobs):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
-            params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "folder"]:
+            sig = inspect.signature(fn)
+            returns_frame = str(sig.return_annotation) in ("DataFrame", "pyspark.sql.DataFrame")
+            if (
+                fn.__module__ == module.__name__
+                and not name.startswith("_")
+                and list(sig.parameters)[:2] == ["spark", "folder"]
+                and returns_frame
+            ):
                 found[name] = fn
     return found
 

@@ -9,6 +9,7 @@ def test_lists_jobs():
     names = set(available_jobs())
     assert {"clean_catalog", "top_labels_by_sales", "label_display_names", "streaming_label_counts"} <= names
     assert len(names) >= 60
+    assert "catalog_store_path" not in names
 
 
 def test_runs_a_job(spark, data_dir, scratch):
