@@ -102,6 +102,8 @@ def work_dir(spark: SparkSession) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         d = tempfile.mkdtemp(prefix="storelens-")
         spark.conf.set("spark.checkpoint.dir", d)
+    if not spark.sparkContext.getCheckpointDir():
+        # Set as a runtime option only, the folder is unknown to checkpoint().
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
 
