@@ -21,6 +21,9 @@ from storelens.schema import DEFAULT_LABEL, INDICATOR_PREFIX
 MAX_INLINE_LABELS = 256
 # Wide indicator tables are refused beyond this many label columns.
 MAX_INDICATOR_COLUMNS = 5000
+# Rankings of up to this many labels are numbered by one window task;
+# larger ones by range partitioning with per-task offsets.
+MAX_LABELS_IN_ONE_TASK = 100_000
 
 
 def explode_labels(df: DataFrame, *keep: str) -> DataFrame:
@@ -55,13 +58,34 @@ def _order(value: str) -> list[Column]:
     return [F.col(value).desc(), F.col("label").asc()]
 
 
-def rank_labels(stats: DataFrame, value: str) -> DataFrame:
+def rank_labels(stats: DataFrame, value: str, max_in_one_task: int = MAX_LABELS_IN_ONE_TASK) -> DataFrame:
     """Add ``rank`` 1..n by ``value`` descending, ties by label; ranks are distinct.
 
-    The window has no partition key: ``stats`` holds one row per label.
+    ``stats`` holds one row per label.  Up to ``max_in_one_task`` labels
+    (a bounded count) one window numbers them; beyond that
+    ``distributed_row_number`` spreads the numbering over tasks.
     """
-    w = Window.orderBy(*_order(value))
-    return stats.withColumn("rank", F.row_number().over(w).cast("int"))
+    if stats.limit(max_in_one_task + 1).count() <= max_in_one_task:
+        w = Window.orderBy(*_order(value))
+        return stats.withColumn("rank", F.row_number().over(w).cast("int"))
+    return distributed_row_number(stats, _order(value), "rank")
+
+
+def distributed_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
+    """Number rows 1..n in ``order`` (which must be a total order) without
+    gathering them in one task: range-partition on the order, number rows
+    inside each task, and add the row counts of all earlier tasks."""
+    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    local = Window.partitionBy("_pid").orderBy(*order)
+    numbered = ranged.withColumn("_local", F.row_number().over(local))
+    return (
+        numbered.join(F.broadcast(offsets), "_pid")
+        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
+        .drop("_pid", "_local", "_offset")
+    )
 
 
 def flag_leaders(df: DataFrame, value: str, out: str = "is_leader") -> DataFrame:
@@ -77,7 +101,9 @@ def top_labels(stats: DataFrame, value: str, n: int = 10) -> DataFrame:
     row whose value equals the largest.
     """
     top = stats.orderBy(*_order(value)).limit(n)
-    return flag_leaders(rank_labels(top, value), value)
+    # At most n rows: one window numbers them.
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*_order(value))).cast("int"))
+    return flag_leaders(ranked, value)
 
 
 def ranked_label_array(ranking: DataFrame) -> Column:

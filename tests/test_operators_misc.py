@@ -56,3 +56,18 @@ def test_read_export_csv(spark, scratch):
     got = sorted(map(tuple, back.collect()))
     assert got == [("1", "Alpha", None, None, None), ("2", " Beta ", "Oct 2018", "0 - 20000", "x,y")]
     assert back.where(F.col("app_id") == "1").first()["Extra col"] is None
+
+
+def test_distributed_ranking_equals_window(spark):
+    from pyspark.sql import Window
+
+    from storelens.operators.labels import rank_labels
+
+    stats = spark.range(0, 3000).select(
+        F.concat(F.lit("L"), F.col("id").cast("string")).alias("label"), (F.col("id") % 37).alias("n")
+    ).repartition(7)
+    spread = rank_labels(stats, "n", max_in_one_task=10)
+    single = stats.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("label"))))
+    assert sorted(map(tuple, spread.select("label", "rank").collect())) == sorted(
+        map(tuple, single.select("label", "rank").collect())
+    )
