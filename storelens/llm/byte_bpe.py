@@ -30,7 +30,7 @@ from storelens.llm.text_arrays import blocks, text_buffer
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Merged pre-tokens that one worker remembers before it starts afresh.
-CACHE_ENTRIES = 600_000
+CACHE_ENTRIES = 400_000
 
 #: Pre-tokens of more bytes are merged with a heap and not remembered.
 LONG_PIECE = 128
@@ -275,8 +275,8 @@ def decode(tokens: DataFrame, ids: str = "token_ids", rank_file: str | None = No
     def joined(column: pa.Array) -> pa.Array:
         vocabulary = _vocabulary(rank_file)
         bounds = column.offsets.to_pylist()
-        parts = column.values.to_numpy(zero_copy_only=False).tolist()
-        texts = [b"".join([vocabulary[i] for i in parts[a:b]]) for a, b in zip(bounds, bounds[1:], strict=False)]
+        values = column.values.to_numpy(zero_copy_only=False)
+        texts = [b"".join(map(vocabulary.__getitem__, values[a:b].tolist())) for a, b in zip(bounds, bounds[1:], strict=False)]
         return pa.array(texts, pa.binary(), mask=np.asarray(column.is_null()) if column.null_count else None)
 
     return tokens.withColumn("decoded", joined(F.col(ids)))
