@@ -25,12 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from storelens.llm.text_arrays import blocks, text_buffer
+from storelens.llm.text_arrays import BLOCK_BYTES, blocks, text_buffer
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Merged pre-tokens that one worker remembers before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 300_000
 
 #: Pre-tokens of more bytes are merged with a heap and not remembered.
 LONG_PIECE = 128
@@ -259,7 +259,7 @@ def encode(docs: DataFrame, key: str = "doc_id", text: str = "text", rank_file:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merger = PairMerger(read_ranks(rank_file))
         for batch in batches:
-            for part in blocks(batch, "text"):
+            for part in blocks(batch, "text", BLOCK_BYTES):
                 data, offsets = text_buffer(part.column(1))
                 ids, bounds, starts, rows = merger.encode(data, offsets)
                 starts = starts - np.repeat(offsets[:-1], np.diff(rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.llm import byte_bpe, language_id, quality, token_counts
+from storelens.llm import byte_bpe, decontamination, language_id, quality, secrets, token_counts
 from storelens.sources.tables import read_table
 
 
@@ -26,3 +26,13 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the unigram tokens of every document."""
     return token_counts.count_tokens(read_table(spark, folder, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Find benchmark passages in every document."""
+    return decontamination.contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Find credentials in every document and tell live ones from copied examples."""
+    return secrets.find_secrets(read_table(spark, folder, "documents"))
