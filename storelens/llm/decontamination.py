@@ -13,12 +13,10 @@ Everything is a DataFrame operation.
 
 from __future__ import annotations
 
-from uuid import uuid4
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.sources.files import work_dir
+from storelens.llm.storage import stored
 
 #: Consecutive words that count as a copied passage.
 WINDOW = 13
@@ -39,16 +37,6 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def _stored(table: DataFrame, name: str) -> DataFrame:
-    """The table written to the shared work folder and read back.
-
-    Spark then knows its size, and broadcasts it in joins only if it is small.
-    """
-    path = f"{work_dir(table.sparkSession)}/{name}-{uuid4().hex}"
-    table.write.parquet(path)
-    return table.sparkSession.read.parquet(path)
-
-
 def item_words(benchmark: DataFrame, item: str = "item_id", text: str = "text") -> DataFrame:
     """One row per word of each item: item, item_key, n, q (position) and term."""
     key = F.xxhash64(F.col(item), F.col(text))
@@ -62,7 +50,7 @@ def build_index(docs: DataFrame, terms: DataFrame, key: str = "doc_id", text: st
     ``doc`` is a hash of key and text, so null and repeated keys do no harm.
     """
     tokens = docs.select(F.xxhash64(F.col(key), F.col(text)).alias("doc"), F.posexplode(words_of(F.col(text))).alias("pos", "term"))
-    return _stored(tokens.join(terms.select("term").distinct(), "term").select("doc", F.xxhash64("term").alias("term"), "pos"), "postings")
+    return stored(tokens.join(terms.select("term").distinct(), "term").select("doc", F.xxhash64("term").alias("term"), "pos"), "postings")
 
 
 def _window_length(n: Column) -> Column:
@@ -90,7 +78,7 @@ def phrase_matches(anchors: DataFrame, words: DataFrame, postings: DataFrame) ->
         .where("found >= needed")
         .select("doc", "item_key", "offset")
     )
-    aligned = _stored(aligned, "aligned")
+    aligned = stored(aligned, "aligned")
     expected = aligned.join(words.select("item_key", "n", "q", "term"), "item_key").select(
         "doc", "item_key", "offset", "n", "q", "term", (F.col("offset") + F.col("q")).alias("pos")
     )
@@ -132,10 +120,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts have no words and no hits; items without words match nothing; an
     item with a null id adds hits but is not listed.
     """
-    words = _stored(item_words(benchmark), "items")
+    words = stored(item_words(benchmark), "items")
     postings = build_index(docs, words)
     words = words.withColumn("term", F.xxhash64("term"))
-    anchors = postings.join(_stored(rarest_words(words, postings), "rarest"), "term").repartition("doc", "item_key")
+    anchors = postings.join(stored(rarest_words(words, postings), "rarest"), "term").repartition("doc", "item_key")
     matches = phrase_matches(anchors, words, postings)
     names = words.select("item_key", F.col("item").cast("string").alias("item")).distinct()
     listed = matches.select("doc", "item_key").distinct().join(names, "item_key").groupBy("doc").agg(F.sort_array(F.collect_set("item")).alias("items"))

@@ -21,7 +21,7 @@ from storelens.llm.sampling import fold, labelled_sample
 from storelens.llm.text_arrays import BLOCK_BYTES, WordHasher, blocks, text_buffer
 
 #: Labelled documents learned from, at most, for each label.
-SAMPLE_ROWS = 1500
+SAMPLE_ROWS = 1000
 
 WORD_FEATURES = 4096
 KINDS = 64

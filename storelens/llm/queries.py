@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.llm import byte_bpe, decontamination, language_id, quality, secrets, token_counts
+from storelens.llm import byte_bpe, decontamination, jaccard_join, language_id, nearest_vectors, quality, secrets, token_counts
 from storelens.sources.tables import read_table
 
 
@@ -36,3 +36,13 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Find credentials in every document and tell live ones from copied examples."""
     return secrets.find_secrets(read_table(spark, folder, "documents"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    return nearest_vectors.nearest(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the near duplicates among all documents."""
+    return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))

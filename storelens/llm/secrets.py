@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.llm.expressions import before, cut, let, text_blocks
 from storelens.sources.files import work_dir
 
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -35,37 +36,6 @@ ASSIGNED_LENGTH = 8
 EXAMPLE_OWNERS = 5
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
-_GROUP = 64
-
-
-def _with(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _part(number: Column, size: int) -> Column:
-    """Which part of ``size`` a position falls in."""
-    return (number / size).cast("int")
-
-
-def _before(values: Column, fold: Callable[[Column, Column], Column]) -> Column:
-    """For each element the fold of all earlier ones (0 for the first).
-
-    Groups of elements are folded first, so long arrays do not take quadratic time.
-    """
-
-    def total(part: Column, first: Column | None = None) -> Column:
-        return F.aggregate(part, F.lit(0) if first is None else first, fold)
-
-    def scanned(items: Column) -> Column:
-        groups = F.transform(F.sequence(F.lit(0), _part(F.size(items), _GROUP)), lambda g: total(F.slice(items, g * _GROUP + 1, _GROUP)))
-        firsts = _with(groups, lambda sums: F.transform(sums, lambda _, g: total(F.slice(sums, 1, g))))
-        return _with(
-            firsts,
-            lambda first: F.transform(items, lambda _, i: total(F.slice(items, i - i % _GROUP + 1, i % _GROUP), first[_part(i, _GROUP)])),
-        )
-
-    return _with(values, scanned)
 
 
 def _spans(text: Column, kind: int) -> Column:
@@ -75,18 +45,18 @@ def _spans(text: Column, kind: int) -> Column:
 
     def placed(x: Column) -> Column:
         steps = F.zip_with(F.slice(x["gaps"], 1, F.size(x["all"])), x["all"], lambda gap, match: F.length(gap) + F.length(match))
-        return _with(
-            _before(steps, lambda a, b: a + b),
+        return let(
+            before(steps, lambda a, b: a + b),
             lambda starts: F.transform(
                 x["all"],
-                lambda match, i: _with(
+                lambda match, i: let(
                     starts[i] + F.length(x["gaps"][i]),
                     lambda start: F.struct(start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(match)).alias("end"), x["values"][i].alias("value")),
                 ),
             ),
         )
 
-    spans = _with(found, placed)
+    spans = let(found, placed)
     if name == "assign":
         spans = F.filter(spans, lambda s: F.length(s["value"]) >= ASSIGNED_LENGTH)
     if name == "opaque":
@@ -103,7 +73,7 @@ def candidates(text: Column) -> Column:
         unnamed = F.filter(_spans(text, BASE_KINDS), lambda s: ~F.exists(named, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
         return F.array_sort(F.concat(named, unnamed))
 
-    return F.transform(_with(base, joined), lambda s: s.withField("value", F.sha2(s["value"], 256)))
+    return F.transform(let(base, joined), lambda s: s.withField("value", F.sha2(s["value"], 256)))
 
 
 def copied_examples(found: DataFrame) -> DataFrame:
@@ -178,16 +148,9 @@ def find_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_
 
 def _without(text: Column, spans: Column, examples: Column) -> Column:
     """The text with each span replaced by a mark; overlapping spans become one."""
-    blocks = F.regexp_extract_all(text, F.lit(r"(?s).{1,4096}"), F.lit(0))
-
-    def cut(parts: Column, start: Column, end: Column) -> Column:
-        first = _part(start, 4096)
-        near = F.array_join(F.slice(parts, first + 1, F.greatest(_part(end, 4096) - first + 1, F.lit(0))), "")
-        return near.substr(start % 4096 + 1, F.greatest(end - start, F.lit(0)))
-
     def rebuilt(parts: Column) -> Column:
-        return _with(
-            _before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)),
+        return let(
+            before(F.transform(spans, lambda s: s["end"]), lambda a, b: F.greatest(a, b)),
             lambda done: F.concat(
                 F.array_join(
                     F.transform(
@@ -203,7 +166,7 @@ def _without(text: Column, spans: Column, examples: Column) -> Column:
             ),
         )
 
-    return F.when(F.size(spans) > 0, _with(blocks, rebuilt)).otherwise(text)
+    return F.when(F.size(spans) > 0, let(text_blocks(text), rebuilt)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame, owner: str = "source", repository: str = "doc_id") -> DataFrame:
