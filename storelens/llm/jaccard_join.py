@@ -1,11 +1,11 @@
 """Near-duplicate documents by an exact Jaccard join of word shingles.
 
-Two sets with a Jaccard similarity of at least 90 % share one of the first
-tenth of their members (their prefix) in any order that both follow.  Several
-orders are used: a document stays a candidate only while it shares a prefix
-shingle with a different text under every one of them, and a pair is verified
-only if it does.  All orders put frequent shingles last, so passages that many
-documents share seldom bring them together.  Equal sets are one node.
+Put the shingles of two similar sets in any order that both follow: the first
+ones of each set, its prefix, must then have some in common, how many follows
+from the similarity and the length of the prefix.  Several orders are used: a
+document stays a candidate only while it shares enough of its prefix with
+other texts under every one of them, and a pair is verified only if it meets
+in all.  Every order puts frequent shingles last.  Equal sets are one node.
 
 Documents that share a prefix shingle in the first order meet in the group of
 the smallest of them; large groups are split into pairs of blocks.  A group
@@ -29,6 +29,9 @@ WORDS = 3
 PERCENT = 90
 ORDERS = 3
 
+#: One in so many members of a set is how far its prefix exceeds the shortest possible one.
+SPARE = 20
+
 #: Frequent shingles that are told apart from the rest, at most; the others are put in random order.
 FREQUENT = 100_000
 #: A shingle in fewer documents of one Arrow batch does not count as frequent there.
@@ -41,6 +44,11 @@ BLOCK_SHINGLES = 1_000_000
 FILTER_BITS = 1 << 23
 
 
+def needed_in_common(size: int) -> int:
+    """Prefix shingles that a set shares at least with a similar one not smaller than ``size``."""
+    return size // SPARE + 1
+
+
 class Shingler:
     """Distinct shingle hashes of every text of a batch."""
 
@@ -105,7 +113,8 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndar
                     if len(known):
                         at = np.minimum(np.searchsorted(known, members), len(known) - 1)
                         late = np.where(known[at] == members, magnitude[at], np.uint64(0)) << np.uint64(58)
-                    length = len(members) - -(-percent * len(members) // 100) + 1 if len(members) else 0
+                    overlap = -(-percent * len(members) // 100)  # with any similar set
+                    length = len(members) - overlap + needed_in_common(len(members))
                     for k, out in enumerate(prefixes):
                         places = late | mix(members + np.uint64(k + 1)) >> np.uint64(6)
                         out.append(members[np.argpartition(places, length - 1)[:length]] if length < len(members) else members)
@@ -118,11 +127,21 @@ def _prefixes(docs: DataFrame, words: int, percent: int, frequent: tuple[np.ndar
     return stored(docs.mapInArrow(run, schema), "prefixes")
 
 
-def _meetings(nodes: DataFrame, prefix: str) -> DataFrame:
-    """Nodes that share a prefix shingle with another: node and pivot, the smallest sharer."""
-    members = nodes.select("node", F.explode(prefix).alias("shingle"))
+def _meetings(nodes: DataFrame, prefix: str, percent: int) -> DataFrame:
+    """Nodes that share enough prefix shingles with others: node and pivots.
+
+    A shingle's pivot is the smallest node that has it.
+    """
+    members = nodes.select("node", "n", F.explode(prefix).alias("shingle"))
     lists = members.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    return members.join(lists, "shingle").select("node", "pivot").distinct()
+    smallest = F.ceil(F.col("n") * percent / 100)
+    return (
+        members.join(lists, "shingle")
+        .groupBy("node", "n", "pivot").agg(F.count_distinct("shingle").alias("shared"))
+        .groupBy("node", "n").agg(F.sum("shared").alias("shared"), F.collect_list("pivot").alias("pivots"))
+        .where(F.col("shared") >= F.floor(smallest / SPARE) + 1)
+        .select("node", "n", "pivots")
+    )
 
 
 def _members(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
@@ -208,18 +227,18 @@ def find_links(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> t
     table = _prefixes(docs, words, percent, frequent_shingles(docs, words))
     nodes, meetings = table.where("n > 0"), []
     for k in range(ORDERS):
-        meetings.append(stored(_meetings(nodes, f"prefix{k}"), "meetings"))
-        nodes = nodes.join(meetings[-1].select("node").distinct(), "node", "left_semi")
-    last = meetings[-1].select("node").distinct()
-    groups = meetings[0].join(last, "node", "left_semi")
-    for k in range(1, ORDERS):
-        groups = groups.join(meetings[k].groupBy("node").agg(F.collect_list("pivot").alias(f"pivots{k}")), "node")
-    sized = groups.join(table.select("node", "n").distinct(), "node")
-    weights = sized.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("nodes")).where("nodes > 1")
+        meetings.append(stored(_meetings(nodes, f"prefix{k}", percent).withColumnRenamed("pivots", f"pivots{k}"), "meetings"))
+        nodes = nodes.join(stored(meetings[-1].select("node"), "remaining"), "node", "left_semi")
+    candidates = meetings[0]
+    for further in meetings[1:]:
+        candidates = candidates.join(further.drop("n"), "node")
+    candidates = stored(candidates, "candidates")
+    groups = candidates.withColumn("pivot", F.explode("pivots0")).drop("pivots0")
+    weights = groups.groupBy("pivot").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).cast("int").alias("parts"), F.count("*").alias("nodes")).where("nodes > 1")
     block = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
     dealt = groups.join(weights, "pivot").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("parts", "nodes", "other")
-    grouped = dealt.join(_members(docs, words, last), "node").groupBy("pivot", "low", "high")
+    dealt = dealt.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")).drop("n", "parts", "nodes", "other")
+    grouped = dealt.join(_members(docs, words, candidates), "node").groupBy("pivot", "low", "high")
     return table.select("doc_id", "n", "node"), grouped.applyInArrow(lambda g: _joining_links(g, percent), "a long, b long")
 
 
