@@ -18,10 +18,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storelens.llm.expressions import before, let
 from storelens.llm.storage import stored
 from storelens.llm.text_arrays import WordHasher, blocks, mix, text_buffer
 
@@ -134,13 +135,19 @@ def _meetings(nodes: DataFrame, prefix: str, percent: int) -> DataFrame:
     """
     members = nodes.select("node", "n", F.explode(prefix).alias("shingle"))
     lists = members.groupBy("shingle").agg(F.min("node").alias("pivot"), F.max("node").alias("last")).where("pivot < last")
-    smallest = F.ceil(F.col("n") * percent / 100)
+    needed = F.floor(F.ceil(F.col("n") * percent / 100) / SPARE) + 1
+
+    def kept(found: Column) -> Column:
+        """Without the rarest pivots: two nodes together leave out fewer shingles than they must share."""
+        earlier = before(F.transform(found, lambda x: x["shared"].cast("int")), lambda a, b: a + b)
+        return F.filter(F.zip_with(found, earlier, lambda x, done: F.struct(x["pivot"].alias("pivot"), (2 * (done + x["shared"]) >= needed).alias("kept"))), lambda x: x["kept"])
+
     return (
         members.join(lists, "shingle")
         .groupBy("node", "n", "pivot").agg(F.count_distinct("shingle").alias("shared"))
-        .groupBy("node", "n").agg(F.sum("shared").alias("shared"), F.collect_list("pivot").alias("pivots"))
-        .where(F.col("shared") >= F.floor(smallest / SPARE) + 1)
-        .select("node", "n", "pivots")
+        .groupBy("node", "n").agg(F.sum("shared").alias("total"), F.array_sort(F.collect_list(F.struct("shared", "pivot"))).alias("found"))
+        .where(F.col("total") >= needed)
+        .select("node", "n", F.transform(let(F.col("found"), kept), lambda x: x["pivot"]).alias("pivots"))
     )
 
 
