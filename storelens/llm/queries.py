@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.llm import byte_bpe, decontamination, jaccard_join, language_id, nearest_vectors, quality, secrets, token_counts
+from storelens.llm import attention_lm, byte_bpe, decontamination, jaccard_join, language_id, nearest_vectors, quality, secrets, token_counts
 from storelens.sources.tables import read_table
 
 
@@ -46,3 +46,8 @@ def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Group the near duplicates among all documents."""
     return jaccard_join.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with the attention model and with word counts."""
+    return attention_lm.score_texts(read_table(spark, folder, "documents"))
