@@ -18,7 +18,7 @@ def strip_pseudo_labels(c: Column, phrases=PSEUDO_LABELS) -> Column:
     """
     out = c
     for phrase in phrases:
-        out = F.regexp_replace(out, "," + "?" + re.escape(phrase), "")
+        out = F.regexp_replace(out, ",?" + re.escape(phrase), "")
     return out
 
 

@@ -125,7 +125,7 @@ def csv_export_scan(files: DataFrame) -> DataFrame:
     raw = parse_export_files(files)
     clean = {c: null_if_missing_token(F.col(c)) for c in EXPORT_CSV_COLUMNS}
     app = clean["app_id"]
-    clean["app_id"] = F.when(app.rlike(r"^-?[0-9]+$"), app.try_cast("bigint"))
+    clean["app_id"] = F.when(app.rlike(r"^-?[0-9]+\z"), app.try_cast("bigint"))
     return raw.select(
         "file_id", "record_no", *[clean[c].alias(c) for c in EXPORT_CSV_COLUMNS]
     )

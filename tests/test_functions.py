@@ -167,3 +167,10 @@ def test_indicator_names(spark):
     assert [tuple(r) for r in rows] == [
         ("Genre_Massively_Multiplayer", "Massively Multiplayer"), ("Genre_A_B", "A B")
     ]
+
+
+def test_final_line_end_is_no_digit(spark):
+    from storelens.functions import range_midpoint
+
+    df = spark.createDataFrame([("1 - 2\n",), ("1 - 2",)], "s string")
+    assert [r[0] for r in df.select(range_midpoint(F.col("s"))).collect()] == [None, 1.5]
