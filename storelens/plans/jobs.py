@@ -199,11 +199,13 @@ def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
 def current_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the clean records into the current-catalog table keyed by app id.
 
-    The part written for this source replaces itself on a rerun, and the
-    merge keeps the latest crawl per app whatever the order of parts.
+    Each version of the export is a part of its own: a rerun replaces only
+    that part, and earlier deliveries to the folder stay merged.  The latest
+    crawl per app wins whatever the order of parts.
     """
+    version = input_fingerprint(spark, table_path(folder, "app_snapshots"))
     table = LatestTable(spark, output_path(spark, "current_catalog", folder), "app_id", LATEST_ORDER)
-    table.merge(cleaning.clean_catalog(_raw(spark, folder)), part="export")
+    table.merge(cleaning.clean_catalog(_raw(spark, folder)), part=f"export-{version}")
     return table.read()
 
 

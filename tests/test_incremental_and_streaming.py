@@ -137,3 +137,17 @@ def test_streams_in_small_batches_with_compaction(spark, data_dir, scratch, monk
         F.count(F.lit(1)).alias("n_records"), F.count_distinct("app_id").alias("n_apps")
     )
     assert same(streaming.read_daily_crawl_counts(spark, daily_out), expected)
+
+
+def test_second_delivery_keeps_earlier_apps(spark, data_dir, scratch):
+    from storelens.plans import jobs
+
+    snapshots = spark.read.parquet(f"{data_dir}/sf0.001/app_snapshots.parquet")
+    apps, sizes = set(), []
+    for rest in (0, 1, 0):
+        snapshots.where(f"pmod(hash(app_id), 2) = {rest}").write.mode("overwrite").parquet(f"{scratch}/app_snapshots.parquet")
+        found = {r.app_id for r in jobs.current_catalog_upsert(spark, scratch).select("app_id").collect()}
+        assert apps <= found
+        apps = found
+        sizes.append(len(found))
+    assert 0 < sizes[0] < sizes[1] == sizes[2]
