@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m storelens <job> <export-folder> [--out PATH] [--show N]
+    python -m storelens <job> <export-folder> [--set NAME=NUMBER] [--out PATH] [--show N]
     spark-submit --py-files storelens.zip storelens/__main__.py <job> <folder> --out PATH
 
 Without ``--out`` the first rows are printed; with it the result is written
-as Parquet (replacing earlier output).  ``python -m storelens --list`` names
+as Parquet (replacing earlier output).  ``--set`` gives a job's own number,
+such as ``--set ccu_min=500``, and may be repeated.  ``python -m storelens --list`` names
 the jobs.
 """
 
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 
 from pyspark.sql import SparkSession
@@ -40,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="storelens", description="Run a storelens job on a folder of export tables.")
     parser.add_argument("job", nargs="?", help="job name, e.g. top_labels_by_sales")
     parser.add_argument("folder", nargs="?", help="folder holding <table>.parquet")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="a parameter of the job")
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -50,8 +53,9 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in found or not args.folder:
         parser.error(f"unknown job or missing folder; jobs: {', '.join(sorted(found))}")
+    options = {name: json.loads(value) for name, value in (item.split("=", 1) for item in args.set)}
     spark = SparkSession.builder.appName(f"storelens-{args.job}").getOrCreate()
-    result = found[args.job](spark, args.folder)
+    result = found[args.job](spark, args.folder, **options)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

@@ -23,15 +23,17 @@ from storelens.functions import (
 from storelens.schema import CLEAN_CATALOG_COLUMNS, NUMERIC_COLUMNS, UNUSED_EXPORT_COLUMNS
 
 MIN_RELEASE_YEAR = 2014
+#: Raise this when cleaning gives other rows or values: stored catalogs are then built again.
+RULES_VERSION = 2
 
 
 def dedupe_records(df: DataFrame, key: str = "record_id") -> DataFrame:
     """One row per ``key``; re-delivered copies are identical, so any copy will do.
 
-    Planned as a hash aggregate with a map-side partial step, so copies that
-    share a partition are dropped before the shuffle.
+    Copies are rare, so rows are dealt by ``key`` first and sorted once, not
+    before and after the shuffle.
     """
-    return df.dropDuplicates([key])
+    return df.repartition(key).dropDuplicates([key])
 
 
 def with_release_date(df: DataFrame, col: str = "release_date") -> DataFrame:

@@ -1,10 +1,9 @@
 """Label statistics, rankings and per-item label assignment.
 
-Per-label tables are as small as the label vocabulary.  Item-level work never
-joins items to labels on the label key (one label may cover most items, which
-would skew such a join); instead the ranking travels to the items as a single
-array value -- a scalar subquery of at most ``n`` labels for top-n rankings,
-or a size-checked array for the full ranking, with a shuffle join beyond it.
+Per-label tables are as small as the label vocabulary.  One label may cover
+most items, so items never meet labels in a plain join on the label: top-n
+rankings travel to the items as a scalar subquery of at most ``n`` labels, and
+the join to the full ranking splits every label into shares.
 """
 
 from __future__ import annotations
@@ -15,15 +14,8 @@ from pyspark.sql import functions as F
 from storelens.functions import display_name, indicator_name
 from storelens.schema import DEFAULT_LABEL, INDICATOR_PREFIX
 
-# Full rankings up to this many labels are shipped to items as one array;
-# each item label is looked up by a scan of it, so the bound also caps the
-# per-row work.  Larger vocabularies use a join.
-MAX_INLINE_LABELS = 256
-# Wide indicator tables are refused beyond this many label columns.
-MAX_INDICATOR_COLUMNS = 5000
-# Rankings of up to this many labels are numbered by one window task;
-# larger ones by range partitioning with per-task offsets.
-MAX_LABELS_IN_ONE_TASK = 100_000
+# Shares into which the items of one label are split when joined to a ranking.
+LABEL_SHARES = 32
 
 
 def explode_labels(df: DataFrame, *keep: str) -> DataFrame:
@@ -58,34 +50,14 @@ def _order(value: str) -> list[Column]:
     return [F.col(value).desc(), F.col("label").asc()]
 
 
-def rank_labels(stats: DataFrame, value: str, max_in_one_task: int = MAX_LABELS_IN_ONE_TASK) -> DataFrame:
+def rank_labels(stats: DataFrame, value: str) -> DataFrame:
     """Add ``rank`` 1..n by ``value`` descending, ties by label; ranks are distinct.
 
-    ``stats`` holds one row per label.  Up to ``max_in_one_task`` labels
-    (a bounded count) one window numbers them; beyond that
-    ``distributed_row_number`` spreads the numbering over tasks.
+    ``stats`` holds one row per label, already aggregated: one window numbers
+    the vocabulary, sorting on disk if it must.
     """
-    if stats.limit(max_in_one_task + 1).count() <= max_in_one_task:
-        w = Window.orderBy(*_order(value))
-        return stats.withColumn("rank", F.row_number().over(w).cast("int"))
-    return distributed_row_number(stats, _order(value), "rank")
-
-
-def distributed_row_number(df: DataFrame, order: list[Column], out: str) -> DataFrame:
-    """Number rows 1..n in ``order`` (which must be a total order) without
-    gathering them in one task: range-partition on the order, number rows
-    inside each task, and add the row counts of all earlier tasks."""
-    ranged = df.repartitionByRange(*order).withColumn("_pid", F.spark_partition_id())
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
-    local = Window.partitionBy("_pid").orderBy(*order)
-    numbered = ranged.withColumn("_local", F.row_number().over(local))
-    return (
-        numbered.join(F.broadcast(offsets), "_pid")
-        .withColumn(out, (F.col("_offset") + F.col("_local")).cast("int"))
-        .drop("_pid", "_local", "_offset")
-    )
+    w = Window.orderBy(*_order(value))
+    return stats.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
 def flag_leaders(df: DataFrame, value: str, out: str = "is_leader") -> DataFrame:
@@ -144,42 +116,24 @@ def assign_focus_label(items: DataFrame, top: DataFrame, out: str = "focus_label
 
 
 def assign_principal_label(
-    items: DataFrame,
-    ranking: DataFrame,
-    out: str = "principal_label",
-    default: str = DEFAULT_LABEL,
-    max_inline_labels: int = MAX_INLINE_LABELS,
+    items: DataFrame, ranking: DataFrame, out: str = "principal_label", default: str = DEFAULT_LABEL
 ) -> DataFrame:
     """Give every item its best-ranked own label under ``ranking``, or ``default``.
 
-    Up to ``max_inline_labels`` labels (checked with a bounded count) the
-    ranking reaches items as one array and each item looks up its own labels.
-    Beyond that, item labels are joined to the ranking and the best one is
-    chosen per item with a partial aggregate, then joined back by record id.
+    Labels missing from the ranking do not count.  Item labels are joined to
+    the ranking by label and share, so the items of a label that most of them
+    carry are spread over ``LABEL_SHARES`` keys; the best label of each
+    ``record_id`` is then joined back.
     """
-    n_labels = ranking.limit(max_inline_labels + 1).count()
-    if n_labels <= max_inline_labels:
-        ranked = F.col("_ranked")
-        best = F.array_min(
-            F.transform(
-                F.col("labels"),
-                lambda l: F.struct(F.array_position(ranked, l).alias("r"), l.alias("label")),
-            )
-        )["label"]
-        return (
-            items.withColumn("_ranked", ranked_label_array(ranking))
-            .withColumn(out, F.coalesce(best, F.lit(default)))
-            .drop("_ranked")
-        )
+    share = F.pmod(F.xxhash64("record_id"), F.lit(LABEL_SHARES))
+    shares = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(LABEL_SHARES - 1).cast("bigint")))
     best = (
-        explode_labels(items, "record_id")
-        .join(ranking.select("label", "rank"), "label")
+        explode_labels(items, "record_id", share.alias("_share"))
+        .join(ranking.select("label", "rank", shares.alias("_share")), ["label", "_share"])
         .groupBy("record_id")
-        .agg(F.min(F.struct("rank", "label"))["label"].alias(out))
-    )
-    return items.join(best, "record_id", "left").withColumn(
-        out, F.coalesce(F.col(out), F.lit(default))
+        .agg(F.min_by("label", "rank").alias(out))
     )
+    return items.join(best, "record_id", "left").withColumn(out, F.coalesce(F.col(out), F.lit(default)))
 
 
 def label_rank_by_count(catalog: DataFrame) -> DataFrame:
@@ -230,20 +184,17 @@ def multi_hot_encode(
     catalog: DataFrame,
     prefix: str = INDICATOR_PREFIX,
     vocabulary: list[str] | None = None,
-    max_columns: int = MAX_INDICATOR_COLUMNS,
 ) -> DataFrame:
     """Append one 0/1 indicator column per label, in label order.
 
     Column names are the prefix plus the label with spaces as '_'.
-    Unlabelled items get NULL in every indicator.  The vocabulary is read
-    with a bounded collect; names that collide (also apart from case) are
+    Unlabelled items get NULL in every indicator.  The vocabulary is read to
+    the driver, as it names the columns; names that collide (also apart from case) are
     rejected because Spark resolves column names case-insensitively.
     """
     if vocabulary is None:
-        rows = label_vocabulary(catalog).orderBy("label").limit(max_columns + 1).collect()
+        rows = label_vocabulary(catalog).orderBy("label").collect()
         vocabulary = [r["label"] for r in rows]
-    if len(vocabulary) > max_columns:
-        raise ValueError(f"more than {max_columns} labels; the wide form is impractical")
     names = [prefix + label.replace(" ", "_") for label in vocabulary]
     seen: dict[str, str] = {}
     for label, name in zip(vocabulary, names):

@@ -58,7 +58,11 @@ class LatestTable:
 
     def merge(self, updates: DataFrame, part: str) -> None:
         """Write ``updates`` (reduced per key) as part ``part``, replacing a
-        previous attempt at the same part."""
+        previous attempt at the same part.  A part that a base already covers
+        is never read again, so its updates go to a new one beside it."""
+        bases = self._bases()
+        if bases and f"part={part}" in self._covered(bases[-1]):
+            part = f"{part}-after-{bases[-1].rsplit('=', 1)[1]}"
         reduced = latest_per_key(updates, self.key, self.order)
         reduced.write.mode("overwrite").parquet(self.part_path(part))
 
@@ -72,13 +76,16 @@ class LatestTable:
                 done.append(base)
         return done
 
+    def _covered(self, base: str) -> set[str]:
+        return set(read_text(self.spark, base + MANIFEST).split())
+
     def _live_paths(self) -> list[str]:
         parts = [p for p in self.parts() if has_success_marker(self.spark, p)]
         bases = self._bases()
         if not bases:
             return parts
         newest = bases[-1]
-        covered = set(read_text(self.spark, newest + MANIFEST).split())
+        covered = self._covered(newest)
         return [newest] + [p for p in parts if p.rsplit("/", 1)[1] not in covered]
 
     def read(self, schema=None) -> DataFrame | None:

@@ -3,9 +3,7 @@
 Exact quantiles are linearly interpolated between the sorted values at
 position ``q * (n - 1)`` (Spark's ``percentile``).  Spark's own aggregate
 keeps all distinct values of a group in one task; ``grouped_exact_quantiles``
-uses it only after checking that no group has more than a bounded number of
-distinct values, and otherwise range-partitions the values and finds the two
-values around each position by rank, so a large group is spread over tasks.
+spreads them over buckets of close values.
 """
 
 from __future__ import annotations
@@ -14,17 +12,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10000
-# Distinct values one task may hold for one group when Spark's ``percentile``
-# computes an exact quantile; larger groups use the range-partitioned method.
-MAX_VALUES_IN_ONE_TASK = 1_000_000
+# Buckets between a value and its double; ratios in [0, 1] get this many in all.
+BUCKETS_PER_DOUBLING = 256
 
 
 def exact_quantile(df: DataFrame, col: str, q: float, out: str = "value") -> DataFrame:
     """One row: the exact ``q`` quantile of the non-NULL values of ``col`` (NULL if none).
 
-    Computed with ``grouped_exact_quantiles`` and no group key: Spark's
-    ``percentile`` while the distinct values are few enough for one task,
-    range partitioning beyond that.
+    Computed with ``grouped_exact_quantiles`` and no group key.
     """
     per_group = grouped_exact_quantiles(df, [], col, {out: q})
     return per_group.agg(F.max(out).alias(out))
@@ -61,126 +56,71 @@ def approx_quantile(
     return sk.select(value.alias(out))
 
 
-def _largest_group_distinct(df: DataFrame, groups: list[str], col: str) -> int:
-    """Estimated distinct values of ``col`` in its largest group (0 if none)."""
-    per_group = df.where(F.col(col).isNotNull()).groupBy(*groups).agg(
-        F.approx_count_distinct(col, 0.05).alias("_d")
-    )
-    largest = per_group.agg(F.max("_d")).first()[0]
-    return int(largest or 0)
-
-
-def _quantiles_in_one_task(
-    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None
-) -> DataFrame:
-    # Values counted per distinct value first; each group's final merge then
-    # holds at most its distinct values, checked against the bound.
-    g = list(groups)
-    counted = df.where(F.col(col).isNotNull()).groupBy(*g, F.col(col).cast("double").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c")
-    )
-    names = list(qs)
-    agg = counted.groupBy(*g).agg(
-        F.sum("_c").alias("_n"),
-        F.percentile(F.col("_v"), F.array(*[F.lit(float(qs[k])) for k in names]), F.col("_c")).alias("_p"),
-    )
-    out = [*g] + ([F.col("_n").alias(count_as)] if count_as else [])
-    return agg.select(*out, *[F.col("_p")[i].alias(k) for i, k in enumerate(names)])
+def _bucket(value: Column) -> Column:
+    """A number that never falls as ``value`` grows, equal for values close together."""
+    return F.signum(value) * F.floor(F.log2(F.abs(value) + 1) * BUCKETS_PER_DOUBLING)
 
 
 def grouped_exact_quantiles(
-    df: DataFrame,
-    groups: list[str],
-    col: str,
-    qs: dict[str, float],
-    count_as: str | None = None,
-    max_values_in_one_task: int = MAX_VALUES_IN_ONE_TASK,
+    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None = None
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of ``col`` per group, for groups of any size.
 
-    A bounded check first estimates the distinct values of the largest
-    group.  Within ``max_values_in_one_task`` Spark's ``percentile`` over
-    pre-counted values is used.  Beyond it -- a group holding most rows of a
-    continuous column -- ``percentile`` would hold every distinct value of the
-    group in one task, so the values are range-partitioned instead (see
-    ``range_partitioned_quantiles``).
+    Values are counted per (group, value) and summed up per bucket of close
+    values.  Running totals over the buckets tell which bucket holds each of
+    the two sorted positions around ``q * (n - 1)``; only the values of those
+    buckets are then ranked.  No task holds a whole group, and since a bucket
+    follows from the value alone, a repeated evaluation gives the same one.
 
     Returns the group columns, ``count_as`` (the non-NULL count, if named) and
-    one column per entry of ``qs``; groups without values are absent.
-    """
-    if _largest_group_distinct(df, groups, col) <= max_values_in_one_task:
-        return _quantiles_in_one_task(df, groups, col, qs, count_as)
-    return range_partitioned_quantiles(df, groups, col, qs, count_as)
-
-
-def range_partitioned_quantiles(
-    df: DataFrame, groups: list[str], col: str, qs: dict[str, float], count_as: str | None = None
-) -> DataFrame:
-    """Exact per-group quantiles with no group or value set held by one task.
-
-    The values are counted per (group, value) and range-partitioned on
-    (group, value), so a large group is spread over many tasks.  Each task's
-    count per group gives, with a window over task ids, the number of values
-    of the group in earlier tasks; running counts inside each task then give
-    every distinct value its rank interval, and the values at the two sorted
-    positions around ``q * (n - 1)`` are picked by rank.  The interpolation
-    is Spark's ``percentile`` formula.
+    one column per entry of ``qs``; groups without values are absent, a NULL
+    group is a group like any other.
     """
     g = list(groups)
-    vals = df.where(F.col(col).isNotNull()).select(*g, F.col(col).cast("double").alias("_v"))
-    counted = vals.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
-    ranged = counted.repartitionByRange(*[F.col(c) for c in g], F.col("_v")).withColumn(
-        "_pid", F.spark_partition_id()
-    )
-    per_task = ranged.groupBy("_pid", *g).agg(F.sum("_c").alias("_pc"))
-    w_before = Window.partitionBy(*g).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_task.select(
-        "_pid", *g, F.coalesce(F.sum("_pc").over(w_before), F.lit(0)).alias("_offset")
-    )
-    totals = per_task.groupBy(*g).agg(F.sum("_pc").alias("_n"))
-    w_run = Window.partitionBy("_pid", *g).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (
-        ranged.join(offsets, ["_pid", *g])
-        .withColumn("_hi_rank", F.col("_offset") + F.sum("_c").over(w_run))
-        .withColumn("_lo_rank", F.col("_hi_rank") - F.col("_c"))
+    values = df.where(F.col(col).isNotNull()).select(*g, F.col(col).cast("double").alias("_v"))
+    counted = values.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c")).withColumn("_bucket", _bucket(F.col("_v")))
+    group = Window.partitionBy(*g)
+    sizes = (
+        counted.groupBy(*g, "_bucket")
+        .agg(F.sum("_c").alias("_size"))
+        .withColumns({"_n": F.sum("_size").over(group), "_upto": F.sum("_size").over(group.orderBy("_bucket"))})
     )
     probes = []
     for name, q in qs.items():
-        pos = (F.col("_n") - 1).cast("double") * F.lit(q)
-        probes.append(F.struct(F.lit(name).alias("_q"), F.lit("lo").alias("_side"), F.floor(pos).alias("_r"), pos.alias("_pos")))
-        probes.append(F.struct(F.lit(name).alias("_q"), F.lit("hi").alias("_side"), F.ceil(pos).alias("_r"), pos.alias("_pos")))
-    targets = totals.select(
-        *[F.col(c).alias(f"_t_{i}") for i, c in enumerate(g)], "_n", F.explode(F.array(*probes)).alias("_t")
-    ).select(*[f"_t_{i}" for i in range(len(g))], "_n", "_t.*")
-    left = ranked.select(*g, "_v", "_lo_rank", "_hi_rank")
-    if g:
-        cond = [F.col(c).eqNullSafe(F.col(f"_t_{i}")) for i, c in enumerate(g)] + [
-            F.col("_lo_rank") <= F.col("_r"),
-            F.col("_r") < F.col("_hi_rank"),
-        ]
-        hits = left.join(targets, cond).select(*g, "_n", "_q", "_side", "_r", "_pos", "_v")
-    else:
-        # One group: its probes (two per quantile) travel as one array value.
-        probe_array = targets.agg(F.collect_list(F.struct("_n", "_q", "_side", "_r", "_pos")).alias("_a")).scalar()
-        inside = F.filter(
-            F.col("_probes"), lambda t: (F.col("_lo_rank") <= t["_r"]) & (t["_r"] < F.col("_hi_rank"))
-        )
-        hits = (
-            left.withColumn("_probes", probe_array)
-            .select("_v", F.explode(inside).alias("_t"))
-            .select("_t._n", "_t._q", "_t._side", "_t._r", "_t._pos", "_v")
+        pos = (F.col("_n") - 1).cast("double") * F.lit(float(q))
+        for side, rank in (("lo", F.floor(pos)), ("hi", F.ceil(pos))):
+            probes.append(F.struct(F.lit(name).alias("_q"), F.lit(side).alias("_side"), rank.alias("_r"), pos.alias("_pos")))
+    before = F.col("_upto") - F.col("_size")
+    wanted = (
+        sizes.withColumn("_t", F.explode(F.array(*probes)))
+        .where((before <= F.col("_t._r")) & (F.col("_t._r") < F.col("_upto")))
+        .select(
+            *[F.col(c).alias(f"_g{i}") for i, c in enumerate(g)],
+            F.col("_bucket").alias("_wanted"),
+            "_n",
+            before.alias("_before"),
+            "_t.*",
         )
+    )
+    same = F.col("_bucket") == F.col("_wanted")
+    for i, c in enumerate(g):
+        same &= F.col(c).eqNullSafe(F.col(f"_g{i}"))
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*g, "_q", "_side").orderBy("_v"))
+    hits = (
+        counted.join(wanted, same)
+        .withColumn("_upto", upto)
+        .where((F.col("_upto") - F.col("_c") <= F.col("_r")) & (F.col("_r") < F.col("_upto")))
+    )
+    lo, hi = F.col("_side") == "lo", F.col("_side") == "hi"
     picked = hits.groupBy(*g, "_n", "_q").agg(
-        F.max(F.when(F.col("_side") == "lo", F.col("_v"))).alias("_lo_v"),
-        F.max(F.when(F.col("_side") == "lo", F.col("_r"))).alias("_lo_r"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_v"))).alias("_hi_v"),
-        F.max(F.when(F.col("_side") == "hi", F.col("_r"))).alias("_hi_r"),
+        F.max(F.when(lo, F.col("_v"))).alias("_lo_v"),
+        F.max(F.when(lo, F.col("_r"))).alias("_lo_r"),
+        F.max(F.when(hi, F.col("_v"))).alias("_hi_v"),
+        F.max(F.when(hi, F.col("_r"))).alias("_hi_r"),
         F.max("_pos").alias("_pos"),
     )
-    interp = (F.col("_hi_r").cast("double") - F.col("_pos")) * F.col("_lo_v") + (
-        F.col("_pos") - F.col("_lo_r").cast("double")
-    ) * F.col("_hi_v")
-    value = F.when((F.col("_lo_r") == F.col("_hi_r")) | (F.col("_lo_v") == F.col("_hi_v")), F.col("_lo_v")).otherwise(interp)
+    between = (F.col("_hi_r") - F.col("_pos")) * F.col("_lo_v") + (F.col("_pos") - F.col("_lo_r")) * F.col("_hi_v")
+    value = F.when(F.col("_lo_v") == F.col("_hi_v"), F.col("_lo_v")).otherwise(between)
     wide = picked.groupBy(*g, "_n").pivot("_q", list(qs)).agg(F.first(value))
     out = [*g] + ([F.col("_n").alias(count_as)] if count_as else []) + [F.col(f"`{name}`") for name in qs]
     return wide.select(*out)

@@ -2,44 +2,40 @@
 
 ``Window.partitionBy(key).orderBy(...)`` with ``lag`` sends every row of a
 key to one task; a key holding a third of all rows then sets the job's pace
-and memory.  ``with_previous`` range-partitions on (key, order) instead, so
-a large key spans several tasks, takes ``lag`` inside each task, and fills
-each task's first row of a key from the last row of that key in the task
-before -- the only rows that cross a task boundary.
+and memory.  ``with_previous`` cuts each key into buckets along its order and
+puts the last row of each bucket in front of the next one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def with_previous(df: DataFrame, key: str, order: list[str], cols: list[str], prefix: str = "prev_") -> DataFrame:
+def with_previous(
+    df: DataFrame, key: str, order: list[str], cols: list[str], bucket: Column, prefix: str = "prev_"
+) -> DataFrame:
     """Add ``prefix + c`` for each of ``cols``: its value on the previous row of
     the same ``key`` in ``order`` (NULL on a key's first row).
 
     ``order`` must be unique within a key (e.g. crawl time, then record id).
-    Range partitioning keeps each key's rows in consecutive tasks, so the
-    previous row of a task's first row of a key is the last row of that key
-    in the task just before.
+    ``bucket`` must follow from the row and never fall along ``order`` (e.g.
+    the week of the crawl time).  NULL keys form one key; NULLs sort first.
     """
-    ranged = df.repartitionByRange(F.col(key), *[F.col(c) for c in order]).withColumn(
-        "_pid", F.spark_partition_id()
+    rows = df.withColumn("_bucket", bucket)
+    needed = list(dict.fromkeys([key, *order, *cols]))
+    last = rows.groupBy(key, "_bucket").agg(F.max_by(F.struct(*needed), F.struct(*order)).alias("_last"))
+    following = F.lead("_bucket").over(Window.partitionBy(key).orderBy("_bucket"))
+    carried = (
+        last.select("_last", following.alias("_bucket"))
+        .where(F.col("_bucket").isNotNull())
+        .select("_last.*", "_bucket", F.lit(True).alias("_carried"))
     )
-    w = Window.partitionBy("_pid", key).orderBy(*order)
-    local = ranged.withColumns(
-        {f"_lag_{c}": F.lag(c).over(w) for c in cols} | {"_first": F.row_number().over(w) == 1}
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    return (
+        rows.withColumn("_carried", F.lit(False))
+        .unionByName(carried, allowMissingColumns=True)
+        .withColumns({f"{prefix}{c}": F.lag(c).over(w) for c in cols})
+        .where(~F.col("_carried"))
+        .drop("_bucket", "_carried")
     )
-    last = ranged.groupBy("_pid", key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in cols]), F.struct(*order)).alias("_last")
-    )
-    carried = last.select(
-        (F.col("_pid") + 1).alias("_pid"), F.col(key), *[F.col("_last")[c].alias(f"_carry_{c}") for c in cols]
-    )
-    joined = local.join(carried, ["_pid", key], "left")
-    prev = {
-        f"{prefix}{c}": F.when(F.col("_first"), F.col(f"_carry_{c}")).otherwise(F.col(f"_lag_{c}"))
-        for c in cols
-    }
-    helpers = ["_pid", "_first", *[f"_lag_{c}" for c in cols], *[f"_carry_{c}" for c in cols]]
-    return joined.withColumns(prev).drop(*helpers)

@@ -31,7 +31,6 @@ from storelens.operators.stats import linear_fit_by_group, pearson_by_group
 
 # Distinct-count estimates at or below this are replaced by exact counts.
 EXACT_DISTINCT_CUTOFF = 150
-MAX_SMALL_LABELS = 100000
 
 
 def catalog_headline(catalog: DataFrame) -> DataFrame:
@@ -304,14 +303,11 @@ def label_distinct_apps_approx(catalog: DataFrame, rsd: float = 0.01) -> DataFra
     """Estimated distinct apps per label (HyperLogLog++), exact for small labels.
 
     Labels whose estimate is at most ``EXACT_DISTINCT_CUTOFF`` are recounted
-    exactly; they are few apps each, so the recount is cheap.  The small-label
-    list reaches the recount as a broadcast after a bounded size check.
+    exactly; they are few apps each, so the recount is cheap.
     """
     pairs = explode_labels(catalog, "app_id")
     est = pairs.groupBy("label").agg(F.approx_count_distinct("app_id", rsd).alias("n_est"))
     small = est.where(F.col("n_est") <= EXACT_DISTINCT_CUTOFF).select("label")
-    if small.limit(MAX_SMALL_LABELS + 1).count() <= MAX_SMALL_LABELS:
-        small = F.broadcast(small)
     exact = (
         pairs.join(small, "label", "left_semi")
         .groupBy("label")
@@ -447,6 +443,10 @@ def developer_portfolio(current: DataFrame) -> DataFrame:
     )
 
 
+def crawl_week() -> Column:
+    return F.date_trunc("week", F.col("crawled_at").cast("date"))
+
+
 def review_velocity(catalog: DataFrame) -> DataFrame:
     """Per app: how fast reviews accrue between consecutive clean crawls.
 
@@ -458,7 +458,7 @@ def review_velocity(catalog: DataFrame) -> DataFrame:
     maximum reviews per day (exact median), and total reviews gained.
     """
     cols = ["crawled_at", "total_reviews"]
-    paired = with_previous(catalog.select("app_id", "record_id", *cols), "app_id", ["crawled_at", "record_id"], cols)
+    paired = with_previous(catalog.select("app_id", "record_id", *cols), "app_id", ["crawled_at", "record_id"], cols, crawl_week())
     # Crawl times carry no time zone, so the difference is taken as stored.
     days = F.timestamp_diff("MICROSECOND", F.col("prev_crawled_at"), F.col("crawled_at")) / F.lit(86400e6)
     gained = F.col("total_reviews") - F.col("prev_total_reviews")
@@ -488,6 +488,7 @@ def label_churn_by_crawl_month(catalog: DataFrame) -> DataFrame:
         "app_id",
         ["crawled_at", "record_id"],
         ["labels"],
+        crawl_week(),
     ).where(F.col("prev_labels").isNotNull())
     month = F.date_trunc("month", F.col("crawled_at")).cast("date")
     changes = paired.select(

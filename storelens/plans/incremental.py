@@ -6,7 +6,8 @@ group of consecutive batches sized by their row count, writes it to its own data
 records the group in a commit log.  A restart reads the log, so it resumes
 after the last committed group; a group whose data was written but not
 committed is written again over itself, so nothing is lost or repeated.
-Readers only see committed groups.
+Readers only see committed groups.  Copies of a record come in its own batch,
+so a group never looks at earlier output.
 """
 
 from __future__ import annotations
@@ -93,9 +94,6 @@ def incremental_clean(
         commit_no = len(_committed(spark, out_dir))
         name = f"commit={commit_no:08d}"
         rows = clean_catalog(raw.where(F.col("batch_id").isin(group)))
-        if log is not None:
-            earlier = read_incremental(spark, raw, out_dir).select("record_id")
-            rows = rows.join(earlier, "record_id", "left_anti")
         rows.write.mode("overwrite").parquet(f"{out_dir}/data/{name}")
         entry = spark.createDataFrame([(int(b), commit_no) for b in group], LOG_SCHEMA)
         entry.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/commits/{name}")

@@ -40,11 +40,12 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     """The clean catalog of ``folder``, cleaned once per version of the export.
 
     Stored under the work folder keyed by a fingerprint of the export's files,
-    so every analysis reads typed, de-duplicated Parquet instead of cleaning
-    the raw export again, and a changed export is cleaned afresh.
+    and the version of the cleaning rules, so every analysis reads typed,
+    de-duplicated Parquet, and a changed export or rule cleans afresh.
     """
     source = table_path(folder, "app_snapshots")
-    path = f"{output_path(spark, 'catalog_versions', folder)}/{input_fingerprint(spark, source)}"
+    versions = output_path(spark, f"catalog_versions/rules-{cleaning.RULES_VERSION}", folder)
+    path = f"{versions}/{input_fingerprint(spark, source)}"
     catalog, _ = materialize_if_absent(spark, path, lambda: cleaning.clean_catalog(_raw(spark, folder)))
     return catalog
 
@@ -117,7 +118,7 @@ def clean_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 def catalog_store_path(spark: SparkSession, folder: str) -> str:
     """Where ``build_catalog_if_absent`` keeps the clean catalog of ``folder``."""
-    return output_path(spark, "catalog_store", folder)
+    return output_path(spark, f"catalog_store/rules-{cleaning.RULES_VERSION}", folder)
 
 
 def build_catalog_if_absent(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,24 +322,26 @@ def yearly_catalog_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- price and satisfaction ------------------------------------------------------------
 
-def price_satisfaction_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """At most 200 paid, much-reviewed items per top-selling focus label, repeatably drawn."""
-    return analyses.price_satisfaction_sample(_catalog(spark, folder))
+def price_satisfaction_sample(
+    spark: SparkSession, folder: str, min_reviews: float = 2000, sample_size: int = 200, seed: int = 42
+) -> DataFrame:
+    """At most ``sample_size`` paid, much-reviewed items per top-selling focus label, repeatably drawn."""
+    return analyses.price_satisfaction_sample(_catalog(spark, folder), min_reviews, sample_size, seed)
 
 
-def price_satisfaction_correlation(spark: SparkSession, folder: str) -> DataFrame:
+def price_satisfaction_correlation(spark: SparkSession, folder: str, min_reviews: float = 2000) -> DataFrame:
     """Per focus label, the Pearson correlation of price and satisfaction (unsampled)."""
-    return analyses.price_satisfaction_correlation(_catalog(spark, folder))
+    return analyses.price_satisfaction_correlation(_catalog(spark, folder), min_reviews)
 
 
-def price_satisfaction_fit(spark: SparkSession, folder: str) -> DataFrame:
+def price_satisfaction_fit(spark: SparkSession, folder: str, min_reviews: float = 2000) -> DataFrame:
     """Per focus label, the least-squares line of satisfaction on price and its R squared."""
-    return analyses.price_satisfaction_fit(_catalog(spark, folder))
+    return analyses.price_satisfaction_fit(_catalog(spark, folder), min_reviews)
 
 
-def popularity_reception(spark: SparkSession, folder: str) -> DataFrame:
+def popularity_reception(spark: SparkSession, folder: str, ccu_min: float = 100, reviews_min: float = 100) -> DataFrame:
     """Active, reviewed items carrying a top-selling label, with their focus label."""
-    return analyses.popularity_reception(_catalog(spark, folder))
+    return analyses.popularity_reception(_catalog(spark, folder), ccu_min, reviews_min)
 
 
 def satisfaction_band_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -353,19 +356,23 @@ def satisfaction_band_share_by_label(spark: SparkSession, folder: str) -> DataFr
 
 # --- reception profiles ------------------------------------------------------------------
 
-def reception_profiles(spark: SparkSession, folder: str) -> DataFrame:
+def reception_profiles(spark: SparkSession, folder: str, ccu_min: float = 1000, reviews_min: float = 1000) -> DataFrame:
     """Reception profile of each active item (exact 0.85-quantile popularity threshold)."""
-    return analyses.reception_profiles(_catalog(spark, folder))
+    return analyses.reception_profiles(_catalog(spark, folder), ccu_min, reviews_min)
 
 
-def reception_profiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+def reception_profiles_approx(
+    spark: SparkSession, folder: str, ccu_min: float = 1000, reviews_min: float = 1000
+) -> DataFrame:
     """Reception profiles with a sketch-based popularity threshold, for very large cohorts."""
-    return analyses.reception_profiles_approx(_catalog(spark, folder))
+    return analyses.reception_profiles_approx(_catalog(spark, folder), ccu_min, reviews_min)
 
 
-def profile_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
-    """Reception profiles per principal label at the default thresholds."""
-    return analyses.profile_counts_by_label(reception_profiles(spark, folder))
+def profile_counts_by_label(
+    spark: SparkSession, folder: str, ccu_min: float = 1000, reviews_min: float = 1000
+) -> DataFrame:
+    """Reception profiles per principal label."""
+    return analyses.profile_counts_by_label(reception_profiles(spark, folder, ccu_min, reviews_min))
 
 
 def profile_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
@@ -373,16 +380,16 @@ def profile_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     return sweep(_catalog(spark, folder), read_table(spark, folder, "threshold_pairs"))
 
 
-def reception_clusters(spark: SparkSession, folder: str) -> DataFrame:
+def reception_clusters(spark: SparkSession, folder: str, ccu_min: float = 1000, reviews_min: float = 1000) -> DataFrame:
     """Reception segments of active items learned by k-means instead of fixed rules."""
-    return analyses.reception_clusters(_catalog(spark, folder))
+    return analyses.reception_clusters(_catalog(spark, folder), ccu_min, reviews_min)
 
 
 # --- retention -----------------------------------------------------------------------------
 
-def retention_intensity(spark: SparkSession, folder: str) -> DataFrame:
+def retention_intensity(spark: SparkSession, folder: str, min_playtime: float = 60) -> DataFrame:
     """Engaged items with retention and skew ratios and the cohort's exact median playtime."""
-    return analyses.retention_intensity(_catalog(spark, folder))
+    return analyses.retention_intensity(_catalog(spark, folder), min_playtime)
 
 
 def retention_quadrants(spark: SparkSession, folder: str) -> DataFrame:
@@ -390,19 +397,19 @@ def retention_quadrants(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.retention_quadrants(retention_intensity(spark, folder))
 
 
-def quadrant_counts_by_label(spark: SparkSession, folder: str) -> DataFrame:
+def quadrant_counts_by_label(spark: SparkSession, folder: str, min_playtime: float = 60) -> DataFrame:
     """Engaged items per principal label and retention-intensity quadrant."""
-    return analyses.quadrant_counts_by_label(_catalog(spark, folder))
+    return analyses.quadrant_counts_by_label(_catalog(spark, folder), min_playtime)
 
 
-def label_retention_stats(spark: SparkSession, folder: str) -> DataFrame:
+def label_retention_stats(spark: SparkSession, folder: str, min_playtime: float = 60) -> DataFrame:
     """Per principal label of engaged items: exact medians of retention and skew."""
-    return analyses.label_retention_stats(_catalog(spark, folder))
+    return analyses.label_retention_stats(_catalog(spark, folder), min_playtime)
 
 
-def retention_median_approx(spark: SparkSession, folder: str) -> DataFrame:
+def retention_median_approx(spark: SparkSession, folder: str, min_playtime: float = 60) -> DataFrame:
     """Engaged items and a sketch-based median of their lifetime playtime."""
-    return analyses.retention_median_approx(_catalog(spark, folder))
+    return analyses.retention_median_approx(_catalog(spark, folder), min_playtime)
 
 
 # --- further reports ----------------------------------------------------------------------------

@@ -157,9 +157,16 @@ def csv_sink(df: DataFrame, path: str) -> None:
     """Write a headed CSV output at ``path``, replacing earlier output.
 
     Quotes are doubled inside quoted fields and white space is kept, so
-    commas, quotes, line ends and outer spaces survive a round trip.
+    commas, quotes, line ends and outer spaces survive a round trip.  A text
+    that begins with a NUL gets a second one, as ``csv_scan`` reads one as its
+    mark of an empty text.
     """
-    df.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    marked = {
+        f.name: F.when(F.startswith(f.name, F.lit(_EMPTY_MARK)), F.concat(F.lit(_EMPTY_MARK), f.name)).otherwise(F.col(f.name))
+        for f in df.schema.fields
+        if isinstance(f.dataType, T.StringType)
+    }
+    df.withColumns(marked).write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
 
 
 def null_missing_tokens(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -186,8 +193,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
 
     Without a schema every column is read as text.  An unquoted empty field
     is NULL and a quoted one (``""``) the empty string: Spark reads both as
-    NULL by default, so quoted empties are read as a NUL marker and mapped
-    back (a field holding exactly one NUL character would read as empty).
+    NULL by default, so quoted empties are read as a NUL mark; the first NUL
+    of a text is then dropped, which also undoes what ``csv_sink`` adds.
     A multi-line CSV file cannot be split, so each file is read by one task.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY_MARK)
@@ -197,7 +204,7 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
         reader = reader.option("inferSchema", "false")
     df = reader.csv(path)
     fixed = [
-        F.when(F.col(f.name) == _EMPTY_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        F.when(F.startswith(f.name, F.lit(_EMPTY_MARK)), F.substr(f.name, F.lit(2))).otherwise(F.col(f.name)).alias(f.name)
         if isinstance(f.dataType, T.StringType)
         else F.col(f.name)
         for f in df.schema.fields

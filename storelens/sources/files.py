@@ -114,28 +114,11 @@ def source_key(*parts: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-_CODE_KEY: list[str] = []
-
-
-def code_key() -> str:
-    """A short hash of this package's source, so stored outputs of one version
-    of the rules are never read back by another."""
-    if not _CODE_KEY:
-        root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-        digest = hashlib.sha1()
-        for folder, _, files in sorted(os.walk(root)):
-            for name in sorted(f for f in files if f.endswith(".py")):
-                with open(os.path.join(folder, name), "rb") as handle:
-                    digest.update(name.encode("utf-8") + handle.read())
-        _CODE_KEY.append(digest.hexdigest()[:12])
-    return _CODE_KEY[0]
-
-
 def output_path(spark: SparkSession, job: str, *sources: str) -> str:
     """Where ``job`` keeps its output for the given sources, under the work folder.
 
-    The path names the job, the sources and the library version, so a
-    restart of the same version resumes or reuses it and a new version
-    starts afresh.
+    The path names only the job and the sources, so checkpoints and merged
+    tables outlive a new version of the code.  Outputs that a change of rules
+    makes stale carry the version of those rules in ``job``.
     """
-    return f"{work_dir(spark)}/storelens/{code_key()}/{job}/{source_key(*sources)}"
+    return f"{work_dir(spark)}/storelens/{job}/{source_key(*sources)}"

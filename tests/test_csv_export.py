@@ -73,3 +73,12 @@ def test_scan_row_counts_match_validation(spark, data_dir):
     joined = checks.join(per_file, "file_id", "left").where(F.coalesce(F.col("count"), F.lit(0)) != F.col("n_records"))
     assert joined.count() == 0
     assert checks.where(~F.col("header_ok")).count() == 0
+
+
+def test_round_trip_keeps_nul_and_empty_texts(spark, scratch):
+    # Made-up texts around the mark that stands for an empty text.
+    texts = ["\x00", "\x00\x00", "\x00a", "", None, " a ", "b\x00"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    path = os.path.join(scratch, "nul")
+    csv_export.csv_sink(rows, path)
+    assert dict(map(tuple, csv_export.csv_scan(spark, path, rows.schema).collect())) == dict(enumerate(texts))

@@ -58,6 +58,16 @@ def test_latest_table_order_free(spark, data_dir, scratch):
     assert len(a._live_paths()) == 2
 
 
+def test_merge_into_a_compacted_part_is_kept(spark, scratch):
+    table = LatestTable(spark, os.path.join(scratch, "t"), "k", ["v"])
+    table.merge(spark.createDataFrame([(1, 1)], "k int, v int"), "1")
+    table.compact()
+    table.merge(spark.createDataFrame([(1, 2), (2, 1)], "k int, v int"), "1")
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2), (2, 1)]
+    table.compact()
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2), (2, 1)]
+
+
 def _split_table(src, dst, parts):
     """Copy a Parquet table into ``parts`` files so a stream sees several arrivals."""
     table = pq.read_table(src)

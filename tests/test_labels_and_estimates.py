@@ -16,6 +16,7 @@ from storelens.operators.labels import (
 )
 from storelens.operators.quantiles import approx_quantile, exact_quantile
 from storelens.plans import analyses
+from storelens.schema import DEFAULT_LABEL
 from storelens.sources.tables import read_table
 
 
@@ -24,11 +25,20 @@ def catalog(spark, data_dir):
     return clean_catalog(read_table(spark, os.path.join(data_dir, "sf0.01"), "app_snapshots")).cache()
 
 
-def test_principal_join_path_equals_array_path(catalog):
-    ranking = label_rank_by_count(catalog)
-    inline = assign_principal_label(catalog, ranking).select("record_id", "principal_label")
-    joined = assign_principal_label(catalog, ranking, max_inline_labels=0).select("record_id", "principal_label")
-    assert sorted(map(tuple, inline.collect())) == sorted(map(tuple, joined.collect()))
+def test_principal_label_is_the_best_ranked_own_label(catalog):
+    rank = {r.label: r["rank"] for r in label_rank_by_count(catalog).collect()}
+    got = assign_principal_label(catalog, label_rank_by_count(catalog)).select("record_id", "labels", "principal_label")
+    for row in got.collect():
+        assert row.principal_label == (min(row.labels, key=rank.get) if row.labels else DEFAULT_LABEL)
+
+
+def test_unranked_labels_are_never_principal(spark):
+    items = spark.createDataFrame(
+        [(1, ["New", "Rare"]), (2, ["New"]), (3, []), (4, None)], "record_id long, labels array<string>"
+    )
+    ranking = spark.createDataFrame([("Common", 1), ("Rare", 2)], "label string, rank int")
+    got = {r.record_id: r.principal_label for r in assign_principal_label(items, ranking).collect()}
+    assert got == {1: "Rare", 2: DEFAULT_LABEL, 3: DEFAULT_LABEL, 4: DEFAULT_LABEL}
 
 
 def test_multi_hot_round_trip(catalog):
@@ -141,27 +151,34 @@ def test_grouped_quantiles_with_a_hot_group(spark):
     for g, v, _ in rows:
         if v is not None:
             by_group.setdefault(g, []).append(v)
-    # Both methods: Spark's percentile within the bound, range partitioning beyond it.
-    for bound in (10**6, 100):
-        result = grouped_exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p85": 0.85}, count_as="n", max_values_in_one_task=bound)
-        got = {r.g: r for r in result.collect()}
-        assert set(got) == set(by_group)
-        for g, vals in by_group.items():
-            assert got[g].n == len(vals)
-            assert got[g].p50 == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
-            assert got[g].p85 == pytest.approx(float(np.quantile(vals, 0.85)), abs=1e-12)
+    result = grouped_exact_quantiles(df, ["g"], "v", {"p50": 0.5, "p85": 0.85}, count_as="n")
+    got = {r.g: r for r in result.collect()}
+    assert set(got) == set(by_group)
+    for g, vals in by_group.items():
+        assert got[g].n == len(vals)
+        assert got[g].p50 == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
+        assert got[g].p85 == pytest.approx(float(np.quantile(vals, 0.85)), abs=1e-12)
     medians = {r.g: (r.mv, r.mw) for r in grouped_exact_medians(df, ["g"], {"mv": "v", "mw": "w"}).collect()}
     assert medians["single"] == (2.5, None)
     assert medians["hot"][1] == float(np.median([w for g, _, w in rows if g == "hot"]))
 
 
-def test_range_partitioned_quantile_without_groups(spark):
-    from storelens.operators.quantiles import range_partitioned_quantiles
+def test_exact_quantiles_without_groups(spark):
+    from storelens.operators.quantiles import grouped_exact_quantiles
 
     vals = [float(x) for x in np.random.default_rng(2).normal(size=5000)] + [0.5] * 700
     df = spark.createDataFrame([(v,) for v in vals] + [(None,)], "v double").repartition(9)
-    row = range_partitioned_quantiles(df, [], "v", {"m": 0.5, "p": 0.85, "top": 1.0}, count_as="n").first()
+    row = grouped_exact_quantiles(df, [], "v", {"m": 0.5, "p": 0.85, "top": 1.0}, count_as="n").first()
     assert row.n == len(vals)
     assert row.m == pytest.approx(float(np.quantile(vals, 0.5)), abs=1e-12)
     assert row.p == pytest.approx(float(np.quantile(vals, 0.85)), abs=1e-12)
     assert row.top == max(vals)
+
+
+def test_exact_quantiles_keep_a_null_group_and_odd_values(spark):
+    from storelens.operators.quantiles import grouped_exact_quantiles
+
+    rows = [(None, -5.0), (None, 1e300), (None, -0.001), ("a", float("inf")), ("a", 0.0), ("a", -0.0), ("b", None)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.n, r.m) for r in grouped_exact_quantiles(df, ["g"], "v", {"m": 0.5}, count_as="n").collect()}
+    assert got == {None: (3, -0.001), "a": (3, 0.0)}
