@@ -8,6 +8,7 @@ the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens.llm import byte_bpe, decontamination, jaccard_join, language_id, secrets
 from storelens.llm.storage import stored
@@ -20,7 +21,10 @@ COPY_PERCENT = 80
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops texts in no language: null, empty or without a letter."""
-    guess = language_id.identify(spark, language_id.fit(docs))
+    model = language_id.fit(docs)
+    if not model.languages:  # no text is labelled, so no language can be told
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    guess = language_id.identify(spark, model)
     return docs.withColumn("_guess", guess).where(f"_guess.lang_pred <> '{language_id.UNDETERMINED}'").drop("_guess")
 
 

@@ -24,3 +24,9 @@ def test_every_stage_takes_effect(spark, tmp_path):
     assert sorted(texts) == [*range(40), 104] and texts[104] == "ba ko [SECRET] ti"
     result = corpus_pipeline.run(spark, str(tmp_path))
     assert {r.doc_id: bytes(r.decoded).decode() for r in byte_bpe.decode(result).collect()} == texts
+
+
+def test_unlabelled_texts_with_letters_stay(spark):
+    rows = [(1, "ba ko ti", None), (2, "wöl", None), (3, None, None), (4, "", None), (5, "123 !", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
