@@ -28,18 +28,38 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.withColumn("_guess", guess).where(f"_guess.lang_pred <> '{language_id.UNDETERMINED}'").drop("_guess")
 
 
+def _with_row_ids(docs: DataFrame) -> DataFrame:
+    """doc_id and text, with the text's hash in doc_id: one id may hold several texts."""
+    return docs.select(F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_id"), "text")
+
+
+def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ids, as in ``_with_row_ids``, are in ``dropped``."""
+    ids = dropped.select("doc_id.*").distinct()
+    same = docs["doc_id"].eqNullSafe(ids["doc_id"]) & (F.xxhash64(docs["text"]) == ids["text_hash"])
+    return docs.join(ids, same, "left_anti")
+
+
+def _without_repeats(docs: DataFrame) -> DataFrame:
+    """One row of each doc_id and text; only rows that repeat are shuffled with their texts."""
+    key = F.xxhash64("doc_id", "text")
+    repeated = stored(docs.groupBy(key.alias("_key")).count().where("count > 1").select("_key"), "repeated")
+    keyed = docs.withColumn("_key", key)
+    once = keyed.join(repeated, "_key", "left_anti").select(docs.columns)
+    return once.unionByName(keyed.join(repeated, "_key", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"]))
+
+
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs, COPY_WORDS, COPY_PERCENT)
-    copies = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    docs = _without_repeats(docs)
+    groups = jaccard_join.near_duplicates(_with_row_ids(docs), COPY_WORDS, COPY_PERCENT)
+    return _without(docs, stored(groups.where("component_id <> doc_id").select("doc_id"), "copies"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is copied from the benchmark."""
-    found = decontamination.contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    contaminated = stored(found.where("contaminated").select("doc_id").distinct(), "contaminated")
-    return docs.join(contaminated, "doc_id", "left_anti").select(docs.columns)
+    found = decontamination.contamination(_with_row_ids(docs), read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, stored(found.where("contaminated").select("doc_id"), "contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -30,3 +30,15 @@ def test_unlabelled_texts_with_letters_stay(spark):
     rows = [(1, "ba ko ti", None), (2, "wöl", None), (3, None, None), (4, "", None), (5, "123 !", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 2]
+
+
+def test_copies_are_told_by_id_and_text(spark, tmp_path):
+    rng = random.Random(5)
+    first, second, third, passage = (words(rng, x, 20) for x in ("aa", "bb", "cc", "bb"))
+    rows = [(1, first), (1, first), (2, second), (3, second), (3, third), (4, passage), (4, first + " ba"), (None, words(rng, "cc", 20))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "")
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[2], rows[4], rows[5], rows[7]], key=str)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    docs = spark.createDataFrame([(4, passage), (4, third)], docs.schema)
+    assert [tuple(r) for r in corpus_pipeline.drop_benchmark_copies(spark, docs, str(tmp_path)).collect()] == [(4, third)]
