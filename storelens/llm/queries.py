@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.llm import attention_lm, byte_bpe, decontamination, jaccard_join, language_id, nearest_vectors, quality, secrets, token_counts
+from storelens.llm import attention_lm, byte_bpe, decontamination, jaccard_join, language_id, nearest_vectors, quality, secrets, token_counts, vector_copies
 from storelens.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with the attention model and with word counts."""
     return attention_lm.score_texts(read_table(spark, folder, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the near duplicates among all embeddings of the same label."""
+    return vector_copies.near_duplicates(read_table(spark, folder, "embeddings"))

@@ -35,10 +35,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h
 
 
-def byte_values(separators: np.ndarray) -> np.ndarray:
-    """A random 64-bit value per byte, equal for A-Z and a-z; 0 for separators."""
+def byte_values(separators: np.ndarray, any_case: bool = True) -> np.ndarray:
+    """A random 64-bit value per byte, in ``any_case`` equal for A-Z and a-z; 0 for separators."""
     values = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
-    values[65:91] = values[97:123]
+    if any_case:
+        values[65:91] = values[97:123]
     values[separators] = 0
     return values
 
@@ -80,11 +81,11 @@ def blocks(batch: pa.RecordBatch, text: str, limit: int = 4 * BLOCK_BYTES) -> It
 
 
 class WordHasher:
-    """64-bit hashes of all words of a text buffer, letters A-Z taken as a-z."""
+    """64-bit hashes of all words of a text buffer, in ``any_case`` letters A-Z taken as a-z."""
 
-    def __init__(self, separators: np.ndarray = WHITE_SPACE):
+    def __init__(self, separators: np.ndarray = WHITE_SPACE, any_case: bool = True):
         self.separators = separators
-        self.values = byte_values(separators)
+        self.values = byte_values(separators, any_case)
         self.powers = _powers(_STEP, BLOCK_BYTES)
         self.inverses = _powers(_INVERSE, BLOCK_BYTES)
 
