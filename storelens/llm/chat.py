@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm.expressions import before, cut, let, text_blocks
+from storelens.llm.storage import stored
+from storelens.operators.sequences import with_previous
 from storelens.sources.files import work_dir
 
 END = "<|end|>"
@@ -21,6 +23,9 @@ END = "<|end|>"
 CONTROL = r"\\|<(?=\||/?s>|<SYS>)|\[(?=/?INST\])"
 TRAINED_ROLE = "assistant"
 
+#: Turns of a conversation that one task handles together: two to this power.
+PIECE_BITS = 12
+
 
 def escaped(text: Column, control: str = CONTROL) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), f"(?:{control})", r"$0\\")
@@ -34,13 +39,15 @@ def linear_replies(turns: DataFrame) -> DataFrame:
     """A table of turns as reply trees: each turn answers the one before it.
 
     Turns are ordered by ``turn`` (nulls first), then role and text; repeated
-    rows stay.  All branches score 0.
+    rows stay, rows without a conv_id do not.  All branches score 0.  Turns are
+    sorted over all tasks, so a long conversation is spread over many.
     """
-    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
-    message = F.row_number().over(order)
-    return turns.select("conv_id", message.alias("message"), "role", "text").select(
-        "conv_id", "message", F.when(F.col("message") > 1, F.col("message") - 1).alias("parent"), F.lit(0.0).alias("score"), "role", "text"
-    )
+    order = ["conv_id", "turn", "role", "text"]
+    ordered = turns.where("conv_id IS NOT NULL").select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = stored(ordered.withColumn("message", F.monotonically_increasing_id()), "turns")
+    bucket = F.shiftright("message", PIECE_BITS)
+    linked = with_previous(placed.select("conv_id", "message", "role", "text"), "conv_id", ["message"], ["message"], bucket)
+    return linked.select("conv_id", "message", F.col("prev_message").alias("parent"), F.lit(0.0).alias("score"), "role", "text")
 
 
 def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -49,8 +56,9 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has conv_id, message (unique in it), parent and score.  A
     branch's score is the sum over its messages, nulls as 0; ties go to the
     smaller leaf.  A message whose parent is missing is a root; messages that
-    answer each other in a circle are on no path.  Returns conv_id, leaf,
-    message and depth.
+    answer each other in a circle are on no path, nor are rows without a
+    conv_id.  Every step is written before the next one.  Returns conv_id,
+    leaf, message and depth.
     """
     work_dir(messages.sparkSession)
     nodes = messages.select("conv_id", "message", "parent", F.coalesce("score", F.lit(0.0)).alias("score"))
@@ -70,10 +78,11 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     answered = nodes.select("conv_id", F.col("parent").alias("message")).where("message IS NOT NULL").distinct()
     order = Window.partitionBy("conv_id").orderBy(F.desc("total"), "message")
     leaves = rooted.join(answered, ["conv_id", "message"], "left_anti").withColumn("place", F.row_number().over(order)).where(F.col("place") <= branches)
-    paths = leaves.select("conv_id", F.col("message").alias("leaf"), "message")
+    paths = leaves.select("conv_id", F.col("message").alias("leaf"), "message").checkpoint()
     for jump in reversed(jumps[:-1]):
-        paths = paths.unionByName(paths.join(jump.where("up IS NOT NULL"), ["conv_id", "message"]).select("conv_id", "leaf", F.col("up").alias("message")))
-    return paths.distinct().join(reach.select("conv_id", "message", "depth"), ["conv_id", "message"])
+        above = paths.join(jump.where("up IS NOT NULL"), ["conv_id", "message"]).select("conv_id", "leaf", F.col("up").alias("message"))
+        paths = paths.unionByName(above).checkpoint()
+    return paths.join(reach.select("conv_id", "message", "depth"), ["conv_id", "message"])
 
 
 def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
