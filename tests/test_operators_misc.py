@@ -58,16 +58,10 @@ def test_read_export_csv(spark, scratch):
     assert back.where(F.col("app_id") == "1").first()["Extra col"] is None
 
 
-def test_distributed_ranking_equals_window(spark):
-    from pyspark.sql import Window
-
+def test_labels_are_ranked_by_value_then_name(spark):
     from storelens.operators.labels import rank_labels
 
-    stats = spark.range(0, 3000).select(
-        F.concat(F.lit("L"), F.col("id").cast("string")).alias("label"), (F.col("id") % 37).alias("n")
-    ).repartition(7)
-    spread = rank_labels(stats, "n", max_in_one_task=10)
-    single = stats.withColumn("rank", F.row_number().over(Window.orderBy(F.col("n").desc(), F.col("label"))))
-    assert sorted(map(tuple, spread.select("label", "rank").collect())) == sorted(
-        map(tuple, single.select("label", "rank").collect())
-    )
+    rows = [(f"L{i}", i % 37) for i in range(3000)]
+    ranked = rank_labels(spark.createDataFrame(rows, "label string, n int").repartition(7), "n")
+    expected = [(label, n, rank) for rank, (label, n) in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])), 1)]
+    assert sorted(map(tuple, ranked.collect()), key=lambda r: r[2]) == expected
