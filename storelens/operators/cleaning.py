@@ -8,6 +8,8 @@ per-row work gives the same rows while shuffling fewer, typed bytes.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -111,31 +113,25 @@ def with_derived_metrics(df: DataFrame) -> DataFrame:
     return df.transform(total_reviews).transform(satisfaction_ratio).transform(retention_ratio).transform(playtime_skew)
 
 
-def typed_records(raw: DataFrame) -> DataFrame:
+def typed_records(raw: DataFrame, *keys: str) -> DataFrame:
     """Per-row typing of raw export records, before any filter or de-duplication.
 
-    Keeps every distinct-record column the clean catalog needs; the release
-    year is computed so callers can filter or quarantine on it.
+    Replaces the text of dates, genres and numbers and adds the release year
+    (so callers can filter or quarantine on it), the labels and the owner
+    midpoint; keeps ``keys`` and what else the clean catalog needs.
     """
     date = parse_release_date(F.col("release_date"))
     genres = strip_pseudo_labels(F.col("genres"))
-    return raw.select(
-        "record_id",
-        "batch_id",
-        "app_id",
-        "crawled_at",
-        "name",
-        date.alias("release_date"),
-        F.year(date).alias("release_year"),
-        "estimated_owners",
-        genres.alias("genres"),
-        *[to_number(F.col(c)).alias(c) for c in NUMERIC_COLUMNS],
-        "supported_languages",
-        "developers",
-        "publishers",
-        split_labels(genres).alias("labels"),
-        range_midpoint(F.col("estimated_owners")).alias("owners_mid"),
-    )
+    typed = {
+        "release_date": date,
+        "release_year": F.year(date),
+        "genres": genres,
+        "labels": split_labels(genres),
+        "owners_mid": range_midpoint(F.col("estimated_owners")),
+        **{c: to_number(F.col(c)) for c in NUMERIC_COLUMNS},
+    }
+    kept = [c for c in CLEAN_CATALOG_COLUMNS if c in raw.columns or c in typed]
+    return raw.select(*keys, *[typed[c].alias(c) if c in typed else c for c in kept])
 
 
 def clean_records(raw: DataFrame, min_year: int = MIN_RELEASE_YEAR) -> DataFrame:
@@ -149,16 +145,26 @@ def clean_records(raw: DataFrame, min_year: int = MIN_RELEASE_YEAR) -> DataFrame
     return with_derived_metrics(typed).select(*CLEAN_CATALOG_COLUMNS)
 
 
-def clean_catalog(raw: DataFrame, min_year: int = MIN_RELEASE_YEAR) -> DataFrame:
+def clean_catalog(raw: DataFrame, min_year: int = MIN_RELEASE_YEAR, also: Sequence[str] = ()) -> DataFrame:
     """Raw export records to the clean catalog: one row per distinct record.
 
     Parse dates and drop rows without a date or released before ``min_year``
     (no upper bound); coerce the numeric columns; strip pseudo-labels and
     split the genre text into a sorted label array; add the owner midpoint
-    and the review, satisfaction, retention and skew ratios.
+    and the review, satisfaction, retention and skew ratios.  ``also`` names
+    further numeric columns of the export to keep.
     """
-    typed = typed_records(raw).where(F.col("release_year") >= min_year)
-    return with_derived_metrics(dedupe_records(typed)).select(*CLEAN_CATALOG_COLUMNS)
+    typed = typed_records(coerce_numeric(raw, also), *also).where(F.col("release_year") >= min_year)
+    return with_derived_metrics(dedupe_records(typed)).select(*CLEAN_CATALOG_COLUMNS, *also)
+
+
+def clean_file_records(records: DataFrame, min_year: int = MIN_RELEASE_YEAR) -> DataFrame:
+    """Parsed records of export files, cleaned by the rules of ``clean_catalog``.
+
+    One row per record (file_id, record_no) released in ``min_year`` or later;
+    nothing is merged, as the same app may be in many files.
+    """
+    return with_derived_metrics(typed_records(records, "file_id", "record_no").where(F.col("release_year") >= min_year))
 
 
 def item_labels(catalog: DataFrame) -> DataFrame:

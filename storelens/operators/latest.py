@@ -1,21 +1,15 @@
 """Latest-record-per-key reduction and a keyed table that merges by it.
 
-Compaction writes the current table as a new base together with a manifest
-naming the parts it covers; readers then read the newest base and only the
-parts it does not cover.  Nothing is deleted, and because the reduction is
-idempotent a reader that sees a base and a covered part still gets the
-right rows.
-
 ``latest_per_key`` keeps, per key, the row with the greatest ordering tuple
 (e.g. crawl time, then record id).  It is an associative, commutative and
 idempotent reduction, computed with ``max_by`` so that each partition reduces
 its rows before the shuffle: a key holding a third of all rows sends one row
 per partition, not all of them.
 
-``LatestTable`` stores such a table as merge parts: merging writes a reduced
-part; reading reduces all committed parts.  Because the reduction ignores
-order and repetition, merging input in any order, or twice, gives the same
-table, and a part re-written after a failure replaces itself.
+``LatestTable`` keeps such a table as Parquet snapshots.  A merge reduces the
+newest complete snapshot together with the updates and writes the next one.
+Because the reduction ignores order and repetition, merging input in any order,
+or twice, gives the same table, and a merge that stopped half-way is ignored.
 """
 
 from __future__ import annotations
@@ -23,9 +17,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.sources.files import committed_children, has_success_marker, path_exists, read_text, write_text
+from storelens.sources.files import committed_children, delete_folder, has_success_marker
 
-MANIFEST = ".manifest"
+#: Complete snapshots that stay for their readers; older ones of the same run are deleted.
+KEPT_SNAPSHOTS = 2
 
 
 def latest_per_key(df: DataFrame, key, order) -> DataFrame:
@@ -45,67 +40,32 @@ def as_of(df: DataFrame, ts, key="app_id", order=("crawled_at", "record_id"), ti
 
 
 class LatestTable:
-    """A table keyed by ``key`` that keeps the row with the greatest ``order``."""
+    """A table keyed by ``key`` that keeps the row with the greatest ``order``.
+
+    One job at a time may merge.
+    """
 
     def __init__(self, spark: SparkSession, path: str, key, order):
         self.spark = spark
         self.path = path.rstrip("/")
         self.key = key
         self.order = order
+        self._written: list[str] = []
 
-    def part_path(self, part: str) -> str:
-        return f"{self.path}/part={part}"
-
-    def merge(self, updates: DataFrame, part: str) -> None:
-        """Write ``updates`` (reduced per key) as part ``part``, replacing a
-        previous attempt at the same part.  A part that a base already covers
-        is never read again, so its updates go to a new one beside it."""
-        bases = self._bases()
-        if bases and f"part={part}" in self._covered(bases[-1]):
-            part = f"{part}-after-{bases[-1].rsplit('=', 1)[1]}"
-        reduced = latest_per_key(updates, self.key, self.order)
-        reduced.write.mode("overwrite").parquet(self.part_path(part))
-
-    def parts(self) -> list[str]:
-        return committed_children(self.spark, self.path, "part=")
-
-    def _bases(self) -> list[str]:
-        done = []
-        for base in committed_children(self.spark, self.path, "base="):
-            if has_success_marker(self.spark, base) and path_exists(self.spark, base + MANIFEST):
-                done.append(base)
-        return done
-
-    def _covered(self, base: str) -> set[str]:
-        return set(read_text(self.spark, base + MANIFEST).split())
-
-    def _live_paths(self) -> list[str]:
-        parts = [p for p in self.parts() if has_success_marker(self.spark, p)]
-        bases = self._bases()
-        if not bases:
-            return parts
-        newest = bases[-1]
-        covered = self._covered(newest)
-        return [newest] + [p for p in parts if p.rsplit("/", 1)[1] not in covered]
-
-    def read(self, schema=None) -> DataFrame | None:
-        """The current table, or None when nothing was merged yet."""
-        paths = self._live_paths()
-        if not paths:
-            return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        return latest_per_key(reader.parquet(*paths), self.key, self.order)
-
-    def compact(self) -> None:
-        """Write the current table as a new base covering every committed part."""
-        parts = [p for p in self.parts() if has_success_marker(self.spark, p)]
+    def merge(self, updates: DataFrame) -> None:
+        """Write the next snapshot: the table with ``updates`` merged in."""
+        started = committed_children(self.spark, self.path, "snapshot=")
+        number = int(started[-1].rsplit("=", 1)[1]) + 1 if started else 0
         current = self.read()
-        if current is None:
-            return
-        seq = len(committed_children(self.spark, self.path, "base="))
-        base = f"{self.path}/base={seq:08d}"
-        current.write.mode("overwrite").parquet(base)
-        covered = [p.rsplit("/", 1)[1] for p in parts]
-        write_text(self.spark, base + MANIFEST, "\n".join(covered))
+        rows = updates if current is None else current.unionByName(updates)
+        target = f"{self.path}/snapshot={number:012d}"
+        latest_per_key(rows, self.key, self.order).write.mode("errorifexists").parquet(target)
+        self._written.append(target)
+        for old in self._written[:-KEPT_SNAPSHOTS]:
+            delete_folder(self.spark, old)
+        self._written = self._written[-KEPT_SNAPSHOTS:]
+
+    def read(self) -> DataFrame | None:
+        """The newest complete snapshot, or None when nothing was merged yet."""
+        complete = [p for p in committed_children(self.spark, self.path, "snapshot=") if has_success_marker(self.spark, p)]
+        return self.spark.read.parquet(complete[-1]) if complete else None

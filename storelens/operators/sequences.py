@@ -39,3 +39,18 @@ def with_previous(
         .where(~F.col("_carried"))
         .drop("_bucket", "_carried")
     )
+
+
+def with_number(df: DataFrame, key: str, order: list[str], bucket: Column, out: str) -> DataFrame:
+    """Number the rows of each ``key`` from 1 along ``order``; ``bucket`` as in ``with_previous``.
+
+    Rows are numbered within their bucket, and the rows of the buckets before
+    it are added.
+    """
+    rows = df.withColumn("_bucket", bucket)
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = rows.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
+    starts = sizes.select(F.col(key).alias("_key"), F.col("_bucket").alias("_at"), F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(key, "_bucket").orderBy(*order))
+    same = F.col(key).eqNullSafe(F.col("_key")) & F.col("_bucket").eqNullSafe(F.col("_at"))
+    return rows.join(starts, same).withColumn(out, (F.col("_start") + within).cast("int")).drop("_bucket", "_key", "_at", "_start")

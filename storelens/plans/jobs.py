@@ -21,7 +21,7 @@ from storelens.operators import labels as label_ops
 from storelens.operators.labels import label_vocabulary as vocabulary, multi_hot_encode, unpivot_indicators
 from storelens.operators.latest import LatestTable, as_of, latest_per_key
 from storelens.operators.sweep import profile_threshold_sweep as sweep
-from storelens.plans import analyses
+from storelens.plans import analyses, reports
 from storelens.plans.incremental import incremental_clean
 from storelens.sources import csv_export
 from storelens.sources.files import input_fingerprint, output_path
@@ -50,6 +50,11 @@ def _catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog
 
 
+def _discounted_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean catalog with each record's discount (percent off)."""
+    return cleaning.clean_catalog(_raw(spark, folder), also=["discount"])
+
+
 def _current(spark: SparkSession, folder: str) -> DataFrame:
     return latest_per_key(_catalog(spark, folder), "app_id", LATEST_ORDER)
 
@@ -195,18 +200,26 @@ def export_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return csv_export.export_file_validation(read_table(spark, folder, "export_files"))
 
 
+def clean_csv_export(spark: SparkSession, path: str) -> DataFrame:
+    """From delivered CSV files to the clean table, written as Parquet in place of earlier output.
+
+    ``path`` holds the files, each in a folder that names it (``file_id=7/...``).
+    """
+    out = output_path(spark, "clean_csv_export", path)
+    parquet_sink(cleaning.clean_file_records(csv_export.read_export_files(spark, path)), out)
+    return parquet_scan(spark, out)
+
+
 # --- current catalog -------------------------------------------------------------
 
 def current_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the clean records into the current-catalog table keyed by app id.
 
-    Each version of the export is a part of its own: a rerun replaces only
-    that part, and earlier deliveries to the folder stay merged.  The latest
-    crawl per app wins whatever the order of parts.
+    Earlier deliveries to the folder stay merged; the latest crawl per app
+    wins whatever the order of deliveries.
     """
-    version = input_fingerprint(spark, table_path(folder, "app_snapshots"))
-    table = LatestTable(spark, output_path(spark, "current_catalog", folder), "app_id", LATEST_ORDER)
-    table.merge(cleaning.clean_catalog(_raw(spark, folder)), part=f"export-{version}")
+    table = LatestTable(spark, output_path(spark, "current_catalog_table", folder), "app_id", LATEST_ORDER)
+    table.merge(cleaning.clean_catalog(_raw(spark, folder)))
     return table.read()
 
 
@@ -449,6 +462,31 @@ def language_reach(spark: SparkSession, folder: str) -> DataFrame:
     return analyses.language_reach(_current(spark, folder))
 
 
+def catalog_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of each app's title, price, discount, labels and studios, with validity periods."""
+    return reports.catalog_change_history(_discounted_catalog(spark, folder))
+
+
+def satisfaction_factors(spark: SparkSession, folder: str, ccu_min: float = 100, reviews_min: float = 100) -> DataFrame:
+    """How much of satisfaction price, popularity, retention and labels explain, alone and together."""
+    return reports.satisfaction_factors(_current(spark, folder), ccu_min, reviews_min)
+
+
+def label_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label, how peak users respond to discounts between consecutive crawls."""
+    return reports.label_price_elasticity(_discounted_catalog(spark, folder))
+
+
+def catalog_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Items, estimated sales and median satisfaction by label, year and price band, with all subtotals."""
+    return reports.catalog_cube(_catalog(spark, folder))
+
+
+def frequent_label_sets(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
+    """Label combinations that at least ``min_share`` of all items carry."""
+    return reports.frequent_label_sets(_catalog(spark, folder), min_share)
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:

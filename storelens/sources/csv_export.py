@@ -1,41 +1,23 @@
 """Delivered CSV export files: parsing, validation and CSV sinks.
 
-Export files arrive as whole text bodies in a table (one row per file).
-Each body is parsed inside the executor that holds it, with Python's C-level
-``csv`` reader applied file by file through ``mapInPandas``: a quoted field
-may span lines, so a body cannot be cut into lines before parsing.  The
-conversion of missing-value tokens and ids then runs as Spark expressions.
+Export files arrive as text bodies in a table (one row per file) or as files
+on disk.  Both are cut into records and fields by ``csv_records``; the
+conversion of missing-value tokens and ids follows as Spark expressions.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.functions import null_if_missing_token
 from storelens.schema import EXPORT_CSV_COLUMNS, EXPORT_CSV_HEADER, EXPORT_CSV_HEADER_LINE
+from storelens.sources.csv_records import read_csv_records, split_fields, split_records, without_byte_order_mark
 
-_BOM = "\ufeff"
-_CHUNK_FILES = 256
 _EMPTY_MARK = "\u0000"
 
 RECORD_FIELDS = [T.StructField(c, T.StringType()) for c in EXPORT_CSV_COLUMNS]
-RAW_RECORD_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("record_no", T.IntegerType()),
-        T.StructField("n_fields", T.IntegerType()),
-        *RECORD_FIELDS,
-    ]
-)
 SCANNED_RECORD_SCHEMA = T.StructType(
     [
         T.StructField("file_id", T.LongType()),
@@ -44,91 +26,35 @@ SCANNED_RECORD_SCHEMA = T.StructType(
         *RECORD_FIELDS[1:],
     ]
 )
-FILE_CHECK_SCHEMA = T.StructType(
-    [
-        T.StructField("file_id", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("header_ok", T.BooleanType()),
-        T.StructField("n_records", T.IntegerType()),
-        T.StructField("n_short", T.IntegerType()),
-        T.StructField("crlf", T.BooleanType()),
-    ]
-)
 
 
-def _records(body: str):
-    """Header and records of one CSV body (byte-order mark dropped, blank lines skipped)."""
-    text = body[1:] if body.startswith(_BOM) else body
-    reader = csv.reader(io.StringIO(text, newline=""))
-    header = next(reader, None)
-    return header, (rec for rec in reader if rec)
-
-
-def _parse_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
-    width = len(EXPORT_CSV_COLUMNS)
-    cols = [f.name for f in RAW_RECORD_SCHEMA.fields]
-    for pdf in batches:
-        for start in range(0, len(pdf), _CHUNK_FILES):
-            part = pdf.iloc[start : start + _CHUNK_FILES]
-            rows = []
-            for file_id, body in zip(part["file_id"], part["body"]):
-                _, records = _records(body)
-                for no, rec in enumerate(records, start=1):
-                    vals = rec[:width] + [None] * (width - len(rec))
-                    rows.append((file_id, no, len(rec), *vals))
-            yield pd.DataFrame(rows, columns=cols)
-
-
-def _check_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    csv.field_size_limit(sys.maxsize)
-    cols = [f.name for f in FILE_CHECK_SCHEMA.fields]
-    for pdf in batches:
-        rows = []
-        for file_id, batch_id, file_name, body in zip(
-            pdf["file_id"], pdf["batch_id"], pdf["file_name"], pdf["body"]
-        ):
-            text = body[1:] if body.startswith(_BOM) else body
-            first, sep, _ = text.partition("\n")
-            crlf = bool(sep) and first.endswith("\r")
-            header_line = first[:-1] if crlf else first
-            header, records = _records(body)
-            header_width = len(header) if header else 0
-            n = short = 0
-            for rec in records:
-                n += 1
-                short += len(rec) < header_width
-            rows.append((file_id, batch_id, file_name, header_line == EXPORT_CSV_HEADER_LINE, n, short, crlf))
-        yield pd.DataFrame(rows, columns=cols)
-
-
-def _ship_parsers() -> None:
-    # The per-file parsers travel with each task by value, so executors need
-    # not have this package installed (it still may be, e.g. via --py-files).
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def parse_export_files(files: DataFrame) -> DataFrame:
-    """One row per record of every file: file_id, record_no, n_fields and the
-    17 raw field texts (missing trailing fields are NULL)."""
-    _ship_parsers()
-    return files.select("file_id", "body").mapInPandas(_parse_files, RAW_RECORD_SCHEMA)
+def _typed_fields(records: DataFrame, *keys: str | Column) -> DataFrame:
+    """The export's columns from ``fields``; missing-value tokens and missing trailing fields become NULL."""
+    clean = {c: null_if_missing_token(F.get("fields", F.lit(i))) for i, c in enumerate(EXPORT_CSV_COLUMNS)}
+    app = clean["app_id"]
+    clean["app_id"] = F.when(app.rlike(r"^-?[0-9]+\z"), app.try_cast("bigint"))
+    return records.select(*keys, *[clean[c].alias(c) for c in EXPORT_CSV_COLUMNS])
 
 
 def csv_export_scan(files: DataFrame) -> DataFrame:
-    """Records of the delivered export files with the export's column schema.
+    """Records of the delivered export files (file_id, body) with the export's column schema.
 
     Values are kept exactly, outer spaces included; empty fields and the
     usual missing-value tokens become NULL; app_id is NULL unless an integer.
     """
-    raw = parse_export_files(files)
-    clean = {c: null_if_missing_token(F.col(c)) for c in EXPORT_CSV_COLUMNS}
-    app = clean["app_id"]
-    clean["app_id"] = F.when(app.rlike(r"^-?[0-9]+\z"), app.try_cast("bigint"))
-    return raw.select(
-        "file_id", "record_no", *[clean[c].alias(c) for c in EXPORT_CSV_COLUMNS]
-    )
+    records = F.slice(split_records(F.col("body")), F.lit(2), F.length("body") + 1)
+    numbered = files.select("file_id", F.posexplode(records).alias("place", "record"))
+    fields = numbered.select("file_id", (F.col("place") + 1).alias("record_no"), split_fields(F.col("record")).alias("fields"))
+    return _typed_fields(fields, "file_id", "record_no")
+
+
+def read_export_files(spark: SparkSession, path: str) -> DataFrame:
+    """Records of the export files on disk under ``path``, as in ``csv_export_scan``.
+
+    Each file lies in a folder that names it (``file_id=7/...``).
+    """
+    records = read_csv_records(spark, path).where("record_no > 0")
+    return _typed_fields(records.withColumn("fields", split_fields(F.col("record"))), F.col("file_id").cast("bigint").alias("file_id"), "record_no")
 
 
 def export_file_validation(files: DataFrame) -> DataFrame:
@@ -136,9 +62,19 @@ def export_file_validation(files: DataFrame) -> DataFrame:
 
     A record is short when it has fewer fields than the file's own header.
     """
-    _ship_parsers()
-    return files.select("file_id", "batch_id", "file_name", "body").mapInPandas(
-        _check_files, FILE_CHECK_SCHEMA
+    first_line = F.substring_index(without_byte_order_mark(F.col("body")), "\n", 1)
+    crlf = F.contains("body", F.lit("\n")) & F.endswith(first_line, F.lit("\r"))
+    header_ok = F.when(crlf, F.left(first_line, F.length(first_line) - 1)).otherwise(first_line) == EXPORT_CSV_HEADER_LINE
+    sizes = F.transform(split_records(F.col("body")), lambda record: F.size(split_fields(record)))
+    checked = files.select("file_id", "batch_id", "file_name", header_ok.alias("header_ok"), crlf.alias("crlf"), sizes.alias("sizes"))
+    return checked.select(
+        "file_id",
+        "batch_id",
+        "file_name",
+        "header_ok",
+        F.greatest(F.size("sizes") - 1, F.lit(0)).alias("n_records"),
+        F.size(F.filter("sizes", lambda size: size < F.get("sizes", F.lit(0)))).alias("n_short"),
+        "crlf",
     )
 
 
@@ -195,7 +131,8 @@ def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = None)
     is NULL and a quoted one (``""``) the empty string: Spark reads both as
     NULL by default, so quoted empties are read as a NUL mark; the first NUL
     of a text is then dropped, which also undoes what ``csv_sink`` adds.
-    A multi-line CSV file cannot be split, so each file is read by one task.
+    Spark writes such outputs as many files and reads each by one task; for
+    large single files see ``csv_records.read_csv_records``.
     """
     reader = spark.read.options(**_CSV_OPTIONS).option("multiLine", "true").option("emptyValue", _EMPTY_MARK)
     if schema is not None:

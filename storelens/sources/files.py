@@ -63,28 +63,10 @@ def input_fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha1(text.encode("utf-8")).hexdigest()[:16]
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file atomically enough for markers (create, overwrite)."""
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the same run wrote."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text(spark: SparkSession, path: str) -> str:
-    """Read a small text file written by ``write_text``."""
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    reader = spark.sparkContext._jvm.java.io.BufferedReader(
-        spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-    )
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
+    fs.delete(p, True)
 
 
 def work_dir(spark: SparkSession) -> str:

@@ -33,8 +33,6 @@ from storelens.sources.files import committed_children, has_success_marker, outp
 from storelens.sources.tables import read_table_stream
 
 LATEST_ORDER = ("crawled_at", "record_id")
-# Keyed output tables are compacted after every this many micro-batches.
-COMPACT_EVERY = 50
 # Source files taken per micro-batch, so a large backlog is drained in
 # bounded batches (the available-now trigger honours the limit).
 MAX_FILES_PER_TRIGGER = 1000
@@ -118,18 +116,13 @@ def run_current_catalog(spark: SparkSession, folder: str, out: str, checkpoint:
     ).select(*[F.col("_row")[c].alias(c) for c in cols])
     table = LatestTable(spark, out, "app_id", LATEST_ORDER)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, part=f"{batch_id:012d}")
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            table.compact()
-
-    writer = latest.writeStream.outputMode("update").foreachBatch(merge)
+    writer = latest.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
     return _start(writer, checkpoint, available_now)
 
 
 def streaming_current_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the export stream into the current-catalog table and return it."""
-    base = output_path(spark, "stream_current_catalog", folder)
+    base = output_path(spark, "stream_current_table", folder)
     run_current_catalog(spark, folder, f"{base}/table", f"{base}/checkpoint").awaitTermination()
     current = LatestTable(spark, f"{base}/table", "app_id", LATEST_ORDER).read()
     if current is None:
@@ -148,12 +141,7 @@ def run_daily_crawl_counts(spark: SparkSession, folder: str, out: str, checkpoin
     per_app = records.groupBy("crawl_date", "app_id").agg(F.count(F.lit(1)).alias("n_records"))
     table = LatestTable(spark, out, ["crawl_date", "app_id"], ["n_records"])
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, part=f"{batch_id:012d}")
-        if batch_id and batch_id % COMPACT_EVERY == 0:
-            table.compact()
-
-    writer = per_app.writeStream.outputMode("update").foreachBatch(merge)
+    writer = per_app.writeStream.outputMode("update").foreachBatch(lambda batch, _: table.merge(batch))
     return _start(writer, checkpoint, available_now)
 
 
@@ -169,7 +157,7 @@ def read_daily_crawl_counts(spark: SparkSession, out: str) -> DataFrame | None:
 
 def streaming_daily_crawl_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Drain the export stream into the daily crawl counts and return them."""
-    base = output_path(spark, "stream_daily_crawl_counts", folder)
+    base = output_path(spark, "stream_daily_crawls", folder)
     run_daily_crawl_counts(spark, folder, f"{base}/per_app", f"{base}/checkpoint").awaitTermination()
     counts = read_daily_crawl_counts(spark, f"{base}/per_app")
     if counts is None:

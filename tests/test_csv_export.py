@@ -1,11 +1,18 @@
 """Export-file parsing, validation and the CSV round trip, on made-up files."""
 
+import csv
+import io
 import os
 
+import duckdb
+import pytest
 from pyspark.sql import functions as F
 
+from compare import normalized
+
 from storelens.plans import jobs
-from storelens.schema import EXPORT_CSV_HEADER_LINE
+from storelens.plans import duckdb_sql as sql
+from storelens.schema import CSV_MISSING_TOKENS, EXPORT_CSV_COLUMNS, EXPORT_CSV_HEADER_LINE
 from storelens.sources import csv_export
 
 HEADER = EXPORT_CSV_HEADER_LINE
@@ -82,3 +89,61 @@ def test_round_trip_keeps_nul_and_empty_texts(spark, scratch):
     path = os.path.join(scratch, "nul")
     csv_export.csv_sink(rows, path)
     assert dict(map(tuple, csv_export.csv_scan(spark, path, rows.schema).collect())) == dict(enumerate(texts))
+
+
+def parsed_by_python(files):
+    """Records as Python's csv module reads them."""
+    for file in files:
+        records = [r for r in csv.reader(io.StringIO(file.body.removeprefix("\ufeff"), newline="")) if r]
+        for number, record in enumerate(records[1:], 1):
+            yield file.file_id, number, *(None if v in CSV_MISSING_TOKENS else v for v in record + [""] * (len(EXPORT_CSV_COLUMNS) - len(record)))
+
+
+def as_texts(records):
+    return sorted(((r[0], r[1], None if r[2] is None else str(r[2]), *r[3:]) for r in map(tuple, records.collect())), key=repr)
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_equals_the_csv_module(spark, data_dir, scratch, tables):
+    files = spark.read.parquet(os.path.join(data_dir, tables, "export_files.parquet"))
+    expected = sorted(parsed_by_python(files.collect()), key=repr)
+    scanned = csv_export.csv_export_scan(files)
+    assert as_texts(scanned) == expected
+    assert "Python" not in scanned._jdf.queryExecution().toString() and "MapIn" not in scanned._jdf.queryExecution().toString()
+    files.select("file_id", "body").write.partitionBy("file_id").text(os.path.join(scratch, "files"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")  # several blocks to each file
+    try:
+        assert as_texts(csv_export.read_export_files(spark, os.path.join(scratch, "files"))) == expected
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_marks_and_blank_lines_inside_texts(spark, scratch):
+    # Made-up texts that look like the marks used while a file is cut.
+    odd = ["\x01", "\x011", "\x010\x012", '""', "a\rb", "\n\n", "\r\n,", "x\x01"]
+    body = HEADER + "\n\n" + "".join('1,"' + t.replace('"', '""') + '"\r\n\r\n' for t in odd) + "2,lone\rreturn"
+    files = spark.createDataFrame([(5, body)], "file_id long, body string")
+    names = lambda df: [r.name for r in df.orderBy("record_no").collect()]
+    assert names(csv_export.csv_export_scan(files)) == [*odd, "lone\rreturn"]
+    files.write.partitionBy("file_id").text(os.path.join(scratch, "f"))
+    assert names(csv_export.read_export_files(spark, os.path.join(scratch, "f"))) == [*odd, "lone\rreturn"]
+
+
+def test_clean_csv_export(spark, data_dir, scratch):
+    """The records of the files, cleaned by the rules stated in SQL."""
+    files = spark.read.parquet(os.path.join(data_dir, "sf0.01", "export_files.parquet"))
+    path = os.path.join(scratch, "delivered")
+    files.select("file_id", "body").write.partitionBy("file_id").text(path)
+    con = duckdb.connect()
+    con.execute(f"CREATE TABLE scanned (file_id BIGINT, record_no BIGINT, {', '.join(f'{c} VARCHAR' for c in EXPORT_CSV_COLUMNS)})")
+    con.executemany(f"INSERT INTO scanned VALUES ({', '.join('?' * (2 + len(EXPORT_CSV_COLUMNS)))})", list(parsed_by_python(files.collect())))
+    con.execute(
+        "CREATE VIEW app_snapshots AS SELECT *, file_id * 1000 + record_no AS record_id, 0 AS batch_id, NULL AS crawled_at, "
+        "NULL AS supported_languages, NULL AS developers, NULL AS publishers FROM scanned"
+    )
+    cleaned = jobs.clean_csv_export(spark, path)
+    expected = con.execute(sql.CLEAN_CATALOG)
+    names = [d[0] for d in expected.description]
+    shared = [c for c in names if c in cleaned.columns and c != "app_id"]
+    rows = [(r[0] // 1000, r[0] % 1000, *(r[names.index(c)] for c in shared)) for r in expected.fetchall()]
+    assert rows and normalized(cleaned.select("file_id", "record_no", *shared).collect()) == normalized(rows)

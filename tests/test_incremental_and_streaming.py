@@ -43,29 +43,25 @@ def test_latest_table_order_free(spark, data_dir, scratch):
     late = catalog.where(F.col("crawled_at") >= "2025-06-01")
     order = ("crawled_at", "record_id")
     a = LatestTable(spark, os.path.join(scratch, "a"), "app_id", order)
-    a.merge(late, "1")
-    a.merge(early, "2")
-    a.merge(early, "2")
+    a.merge(late)
+    a.merge(early)
+    a.merge(early)
     b = LatestTable(spark, os.path.join(scratch, "b"), "app_id", order)
-    b.merge(early, "1")
-    b.merge(late, "2")
+    b.merge(early)
+    b.merge(late)
     expected = latest_per_key(catalog, "app_id", order)
     assert same(a.read(), expected) and same(b.read(), expected)
-    a.compact()
-    assert same(a.read(), expected)
-    a.merge(early, "3")
-    assert same(a.read(), expected)
-    assert len(a._live_paths()) == 2
+    assert len(os.listdir(os.path.join(scratch, "a"))) == 2
 
 
-def test_merge_into_a_compacted_part_is_kept(spark, scratch):
-    table = LatestTable(spark, os.path.join(scratch, "t"), "k", ["v"])
-    table.merge(spark.createDataFrame([(1, 1)], "k int, v int"), "1")
-    table.compact()
-    table.merge(spark.createDataFrame([(1, 2), (2, 1)], "k int, v int"), "1")
-    assert sorted(map(tuple, table.read().collect())) == [(1, 2), (2, 1)]
-    table.compact()
-    assert sorted(map(tuple, table.read().collect())) == [(1, 2), (2, 1)]
+def test_unfinished_merge_is_ignored(spark, scratch):
+    path = os.path.join(scratch, "t")
+    LatestTable(spark, path, "k", ["v"]).merge(spark.createDataFrame([(1, 1), (3, 1)], "k int, v int"))
+    os.makedirs(os.path.join(path, "snapshot=000000000001"))  # made up: a merge that stopped before it was complete
+    table = LatestTable(spark, path, "k", ["v"])
+    assert sorted(map(tuple, table.read().collect())) == [(1, 1), (3, 1)]
+    table.merge(spark.createDataFrame([(1, 2), (2, 1)], "k int, v int"))
+    assert sorted(map(tuple, table.read().collect())) == [(1, 2), (2, 1), (3, 1)]
 
 
 def _split_table(src, dst, parts):
@@ -127,17 +123,15 @@ def test_streaming_export_files_matches_scan(spark, data_dir):
     assert same(streamed, scanned) and same(again, scanned)
 
 
-def test_streams_in_small_batches_with_compaction(spark, data_dir, scratch, monkeypatch):
+def test_streams_in_small_batches(spark, data_dir, scratch, monkeypatch):
     folder = os.path.join(data_dir, "sf0.01")
     src = os.path.join(scratch, "src")
     table_dir = os.path.join(src, "app_snapshots.parquet")
     _split_table(os.path.join(folder, "app_snapshots.parquet"), table_dir, 4)
     monkeypatch.setattr(streaming, "MAX_FILES_PER_TRIGGER", 1)
-    monkeypatch.setattr(streaming, "COMPACT_EVERY", 2)
     out, ckpt = os.path.join(scratch, "cur", "out"), os.path.join(scratch, "cur", "ckpt")
     streaming.run_current_catalog(spark, src, out, ckpt).awaitTermination()
     table = LatestTable(spark, out, "app_id", ("crawled_at", "record_id"))
-    assert len(table.parts()) == 4 and len(table._bases()) == 1
     raw = spark.read.parquet(os.path.join(folder, "app_snapshots.parquet"))
     assert same(table.read(), latest_per_key(clean_catalog(raw), "app_id", ("crawled_at", "record_id")))
     daily_out = os.path.join(scratch, "daily", "out")
