@@ -17,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storelens.llm.expressions import before, let
-from storelens.llm.storage import stored
+from storelens.llm.storage import stored, stored_alone
 from storelens.llm.text_arrays import WordHasher, blocks, mix, text_buffer
 
 WORDS = 3
@@ -41,8 +42,8 @@ BATCH_REPEATS = 4
 #: Shingles in one block of a group.
 BLOCK_SHINGLES = 1_000_000
 
-#: Bits of the filter that picks the texts to verify.
-FILTER_BITS = 1 << 23
+#: Bits of the filters that leave out most nodes without a join, 2 MB.
+FILTER_BITS = 1 << 24
 
 
 def needed_in_common(size: int) -> int:
@@ -151,28 +152,43 @@ def _meetings(nodes: DataFrame, prefix: str, percent: int) -> DataFrame:
     )
 
 
-def _members(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
-    """The shingles of (at least) the given nodes, found again in the texts.
+class NodeFilter:
+    """Tells nodes that are not in a table; the few that it lets through by mistake cost traffic only."""
 
-    A bit filter of fixed size picks the texts, so only they are shuffled.
-    """
-    place = F.col("node").bitwiseAND(FILTER_BITS - 1)
-    bits = nodes.select(F.shiftright(place, 5).alias("word"), F.expr(f"shiftleft(1L, int((node & {FILTER_BITS - 1}) % 32))").alias("bit"))
-    table = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
-    wanted = np.zeros(FILTER_BITS // 32, dtype=np.int64)
-    wanted[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    shared = docs.sparkSession.sparkContext.broadcast(wanted)
+    def __init__(self, nodes: DataFrame):
+        place = F.col("node").bitwiseAND(FILTER_BITS - 1)
+        bits = nodes.select(F.shiftright(place, 5).alias("word"), F.expr(f"shiftleft(1L, int((node & {FILTER_BITS - 1}) % 32))").alias("bit"))
+        table = bits.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+        self.bits = np.zeros(FILTER_BITS // 32, dtype=np.int64)
+        self.bits[table.column("word").to_numpy()] = table.column("bits").to_numpy()
+
+    def admits(self, nodes: np.ndarray) -> np.ndarray:
+        at = nodes & (FILTER_BITS - 1)
+        return (self.bits[at >> 5] >> (at & 31) & 1).astype(bool)
+
+
+def _remaining(nodes: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``nodes`` that are also in ``wanted``; most others are left out before the shuffle."""
+    shared = nodes.sparkSession.sparkContext.broadcast(NodeFilter(wanted))
+
+    @F.pandas_udf("boolean")
+    def admitted(node: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.admits(node.to_numpy()))
+
+    return nodes.where(admitted("node")).join(wanted, "node", "left_semi")
+
+
+def _members(docs: DataFrame, words: int, nodes: DataFrame) -> DataFrame:
+    """The shingles of (at least) the given nodes, found again in the texts."""
+    shared = docs.sparkSession.sparkContext.broadcast(NodeFilter(nodes))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             for part in blocks(batch, "text"):
-                found = {}
-                for members in shingler.sets(part.column(0)):
-                    node = _node(members) if len(members) else 0
-                    at = node & FILTER_BITS - 1
-                    if len(members) and shared.value[at >> 5] >> (at & 31) & 1:
-                        found[node] = members.tobytes()
+                sets = [members for members in shingler.sets(part.column(0)) if len(members)]
+                names = np.array([_node(members) for members in sets], dtype=np.int64)
+                found = {int(names[i]): sets[i].tobytes() for i in np.flatnonzero(shared.value.admits(names))}
                 yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.binary())], ["node", "members"])
 
     return docs.select("text").mapInArrow(run, "node long, members binary").groupBy("node").agg(F.first("members").alias("members"))
@@ -235,7 +251,8 @@ def find_links(docs: DataFrame, words: int = WORDS, percent: int = PERCENT) -> t
     nodes, meetings = table.where("n > 0"), []
     for k in range(ORDERS):
         meetings.append(stored(_meetings(nodes, f"prefix{k}", percent).withColumnRenamed("pivots", f"pivots{k}"), "meetings"))
-        nodes = nodes.join(stored(meetings[-1].select("node"), "remaining"), "node", "left_semi")
+        if k + 1 < ORDERS:
+            nodes = _remaining(table, stored(meetings[-1].select("node"), "remaining"))
     candidates = meetings[0]
     for further in meetings[1:]:
         candidates = candidates.join(further.drop("n"), "node")
@@ -277,7 +294,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, percent: int = PERCENT)
     n_shingles and component_id, the smallest doc_id reachable.  Texts without
     words link with nothing.
     """
-    table, links = find_links(docs, words, percent)
-    rooted = table.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
-    smallest = rooted.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(smallest, "root", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+    def groups() -> DataFrame:
+        table, links = find_links(docs, words, percent)
+        nodes = table.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("smallest"))
+        rooted = stored(nodes.join(connected(links), "node", "left").withColumn("root", F.coalesce("root", "node")), "roots")
+        smallest = rooted.groupBy("root").agg(F.min("smallest").alias("component_id"))
+        known = stored(rooted.join(smallest, "root").select("node", "component_id"), "components")
+        return table.join(known, "node", "left").select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
+
+    return stored_alone(groups, "groups")

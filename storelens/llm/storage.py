@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
-from storelens.sources.files import work_dir
+from storelens.sources.files import delete_folder, work_dir
+
+#: Folders written on the way to a table that ``stored_alone`` is about to write.
+_on_the_way: ContextVar[list[str] | None] = ContextVar("on_the_way", default=None)
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
@@ -16,4 +21,23 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     """
     path = f"{work_dir(table.sparkSession)}/{name}-{uuid4().hex}"
     table.write.parquet(path)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
+    return table.sparkSession.read.parquet(path)
+
+
+def stored_alone(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """As ``stored`` of what ``build`` returns; all tables that it stored on the way are deleted."""
+    outer = _on_the_way.set([])
+    try:
+        table = build()
+        path = f"{work_dir(table.sparkSession)}/{name}-{uuid4().hex}"
+        table.write.parquet(path)
+    finally:
+        made = _on_the_way.get()
+        _on_the_way.reset(outer)
+    for folder in made:
+        delete_folder(table.sparkSession, folder)
+    if (made := _on_the_way.get()) is not None:
+        made.append(path)
     return table.sparkSession.read.parquet(path)
