@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import byte_bpe, decontamination, jaccard_join, language_id, secrets
-from storelens.llm.storage import stored
+from storelens.llm.storage import stored, stored_alone
 from storelens.sources.tables import read_table
 
 #: Near duplicates: shingles of five words, Jaccard similarity of 80 % or more.
@@ -52,14 +52,14 @@ def _without_repeats(docs: DataFrame) -> DataFrame:
 def keep_one_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates."""
     docs = _without_repeats(docs)
-    groups = jaccard_join.near_duplicates(_with_row_ids(docs), COPY_WORDS, COPY_PERCENT)
-    return _without(docs, stored(groups.where("component_id <> doc_id").select("doc_id"), "copies"))
+    groups = lambda: jaccard_join.near_duplicates(_with_row_ids(docs), COPY_WORDS, COPY_PERCENT)
+    return _without(docs, stored_alone(lambda: groups().where("component_id <> doc_id").select("doc_id"), "copies"))
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents of which a twentieth or more is copied from the benchmark."""
-    found = decontamination.contamination(_with_row_ids(docs), read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, stored(found.where("contaminated").select("doc_id"), "contaminated"))
+    found = lambda: decontamination.contamination(_with_row_ids(docs), read_table(spark, sf_dir, "benchmark"))
+    return _without(docs, stored_alone(lambda: found().where("contaminated").select("doc_id"), "contaminated"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
