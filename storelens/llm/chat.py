@@ -68,11 +68,10 @@ def best_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
     jumps, rounds = [reach], max(1, nodes.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 1).bit_length()
     while len(jumps) <= rounds and not reach.where("up IS NOT NULL").isEmpty():
         above = reach.select("conv_id", F.col("message").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"), F.col("depth").alias("further"))
-        reach = (
-            reach.join(above, ["conv_id", "up"], "left")
-            .select("conv_id", "message", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"))
-            .checkpoint()
+        further = reach.where("up IS NOT NULL").join(above, ["conv_id", "up"], "left").select(
+            "conv_id", "message", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth")
         )
+        reach = reach.where("up IS NULL").unionByName(further).checkpoint()  # most branches are short and done early
         jumps.append(reach)
     rooted = reach.where("up IS NULL")
     answered = nodes.select("conv_id", F.col("parent").alias("message")).where("message IS NOT NULL").distinct()
