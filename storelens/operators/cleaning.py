@@ -167,6 +167,24 @@ def clean_file_records(records: DataFrame, min_year: int = MIN_RELEASE_YEAR) ->
     return with_derived_metrics(typed_records(records, "file_id", "record_no").where(F.col("release_year") >= min_year))
 
 
+def sort_out_deliveries(records: DataFrame, files: DataFrame, min_year: int = MIN_RELEASE_YEAR) -> DataFrame:
+    """Parsed records of export files, typed, each with the ``reason`` to set it aside (NULL: keep).
+
+    ``files`` says per ``file_id`` whether its header is right (``header_ok``)
+    and when it was exported.  The first reason that applies counts:
+    ``bad_header``, ``no_app_id``, ``no_date``, ``before_<min_year>``.
+    """
+    typed = typed_records(records.join(files, "file_id"), "file_id", "record_no", "exported_at", "header_ok")
+    year = F.col("release_year")
+    reason = (
+        F.when(~F.col("header_ok"), "bad_header")
+        .when(F.col("app_id").isNull(), "no_app_id")
+        .when(year.isNull(), "no_date")
+        .when(year < min_year, f"before_{min_year}")
+    )
+    return typed.withColumn("reason", reason).drop("header_ok")
+
+
 def item_labels(catalog: DataFrame) -> DataFrame:
     """One row per (record_id, label) of the clean catalog."""
     return catalog.select("record_id", F.explode("labels").alias("label"))

@@ -19,9 +19,10 @@ from pyspark.sql import types as T
 from storelens.operators import cleaning, profiling
 from storelens.operators import labels as label_ops
 from storelens.operators.labels import label_vocabulary as vocabulary, multi_hot_encode, unpivot_indicators
+from storelens.operators.forecast import launch_reception
 from storelens.operators.latest import LatestTable, as_of, latest_per_key
 from storelens.operators.sweep import profile_threshold_sweep as sweep
-from storelens.plans import analyses, reports
+from storelens.plans import analyses, reports, timelines
 from storelens.plans.incremental import incremental_clean
 from storelens.sources import csv_export
 from storelens.sources.files import input_fingerprint, output_path
@@ -210,6 +211,29 @@ def clean_csv_export(spark: SparkSession, path: str) -> DataFrame:
     return parquet_scan(spark, out)
 
 
+def set_aside_path(spark: SparkSession, folder: str) -> str:
+    """Where ``catalog_from_deliveries`` writes the records that it does not use."""
+    return output_path(spark, "deliveries_set_aside", folder)
+
+
+def catalog_from_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered CSV files into the current catalog: each app's newest exported record.
+
+    Records of files with a wrong header, without an app id or a release date,
+    or released before 2014 are written aside with the reason
+    (``set_aside_path``).  Files may come in any order, or again.
+    """
+    files, batches = read_table(spark, folder, "export_files"), read_table(spark, folder, "export_batches")
+    checked = csv_export.export_file_validation(files).select("file_id", "batch_id", "header_ok")
+    dated = checked.join(batches.select("batch_id", "exported_at"), "batch_id", "left").drop("batch_id")
+    records = cleaning.sort_out_deliveries(csv_export.csv_export_scan(files), dated)
+    parquet_sink(records.where("reason IS NOT NULL").select("file_id", "record_no", "reason"), set_aside_path(spark, folder))
+    table = LatestTable(spark, output_path(spark, "delivered_catalog", folder), "app_id", ("exported_at", "file_id", "record_no"))
+    kept = cleaning.with_derived_metrics(records.where("reason IS NULL").drop("reason"))
+    table.merge(kept.select(*dict.fromkeys(["app_id", "file_id", "record_no", "exported_at", *kept.columns])))
+    return table.read()
+
+
 # --- current catalog -------------------------------------------------------------
 
 def current_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -472,6 +496,11 @@ def satisfaction_factors(spark: SparkSession, folder: str, ccu_min: float = 100,
     return reports.satisfaction_factors(_current(spark, folder), ccu_min, reviews_min)
 
 
+def launch_reception_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each current app's satisfaction as foretold from what is known at its launch."""
+    return launch_reception(_current(spark, folder))
+
+
 def label_price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """Per label, how peak users respond to discounts between consecutive crawls."""
     return reports.label_price_elasticity(_discounted_catalog(spark, folder))
@@ -487,6 +516,28 @@ def frequent_label_sets(spark: SparkSession, folder: str, min_share: float = 0.0
     return reports.frequent_label_sets(_catalog(spark, folder), min_share)
 
 
+# --- developments over time ------------------------------------------------------------------------
+
+def catalog_headline_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline figures of the current catalog as it stood at every delivery."""
+    return timelines.catalog_headline_history(_catalog(spark, folder), read_table(spark, folder, "export_batches"))
+
+
+def profile_transitions(spark: SparkSession, folder: str, ccu_min: float = 1000, reviews_min: float = 1000) -> DataFrame:
+    """Apps that moved from one reception profile to another, quarter by quarter."""
+    return timelines.profile_transitions(_catalog(spark, folder), ccu_min, reviews_min)
+
+
+def retention_since_launch(spark: SparkSession, folder: str) -> DataFrame:
+    """Per label and months since release, how many of their launch players apps keep."""
+    return timelines.retention_since_launch(_catalog(spark, folder))
+
+
+def recent_review_reception(spark: SparkSession, folder: str) -> DataFrame:
+    """New reviews of each app and month against its earlier ones, with backlashes flagged."""
+    return timelines.recent_review_reception(_catalog(spark, folder))
+
+
 # --- page start-up ---------------------------------------------------------------------------
 
 def dashboard_startup(spark: SparkSession, folder: str) -> DataFrame:
