@@ -9,6 +9,7 @@ it shares with earlier ones.  The node where it ends holds its token count.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 from math import log
 
@@ -24,6 +25,9 @@ from storelens.llm.text_arrays import WHITE_SPACE, WordHasher, blocks, segment_s
 #: Trie nodes one worker keeps before it starts a new trie.
 TRIE_NODES = 1_000_000
 
+#: Longer pre-tokens (bytes) stay out of the trie; only their last few scores are kept.
+LONG_WORD = 1_000
+
 
 def unigram_scores(rank_file: str | None = None) -> dict[bytes, float]:
     """Log-probabilities of the vocabulary: by Zipf's law from the rank of each piece."""
@@ -46,6 +50,8 @@ class PrefixTrie:
 
     def count(self, word: bytes) -> int:
         """Tokens in the best split of ``word``; among equal scores the one with the longest last piece."""
+        if len(word) > LONG_WORD:
+            return self.count_long(word)
         children, best, tokens, pieces, longest = self.children, self.best, self.tokens, self.pieces, self.longest
         node, path = 0, [0]
         for end, byte in enumerate(word, 1):
@@ -65,6 +71,19 @@ class PrefixTrie:
             path.append(node)
         return tokens[node]
 
+    def count_long(self, word: bytes) -> int:
+        """As ``count``, in memory that doesn't grow with the word."""
+        pieces, longest = self.pieces, self.longest
+        recent = deque([(0.0, 0)], maxlen=longest)  # best score and tokens up to each of the last bytes
+        for end in range(1, len(word) + 1):
+            top, fewest = None, 0
+            for start, (score, tokens) in enumerate(recent, end - len(recent)):
+                last = pieces.get(word[start:end])
+                if last is not None and (top is None or score + last > top):
+                    top, fewest = score + last, tokens + 1
+            recent.append((top, fewest))
+        return recent[-1][1]
+
 
 def count_tokens(docs: DataFrame, key: str = "doc_id", text: str = "text", rank_file: str | None = None) -> DataFrame:
     """Tokens of every whole text: ``key``, n_pretokens and n_tokens.

@@ -4,7 +4,7 @@ import random
 
 from made_up import documents
 
-from storelens.llm.token_counts import PrefixTrie, count_tokens, unigram_scores
+from storelens.llm.token_counts import LONG_WORD, PrefixTrie, count_tokens, unigram_scores
 
 
 def slow_count(word: bytes, scores: dict[bytes, float]) -> int:
@@ -22,6 +22,15 @@ def test_trie_equals_plain_search():
     assert [trie.count(w) for w in words] == [slow_count(w, scores) for w in words]
 
 
+def test_long_words_stay_out_of_the_trie():
+    scores, rng = unigram_scores(), random.Random(6)
+    trie = PrefixTrie(scores)
+    for size in (LONG_WORD + 1, LONG_WORD + 300):
+        word = "".join(rng.choices(["the", "re", "s", "é", "tion", "a"], k=size)).encode()[:size]
+        assert trie.count(word) == slow_count(word, scores)
+    assert len(trie.best) == 1
+
+
 def test_whole_texts_and_odd_rows(spark):
     scores = unigram_scores()
     rows = [(i, t) for i, t, _ in documents(60)] + [(100, None), (101, ""), (102, " \n\t"), (103, "a b"), (103, "a b"), (104, "ab " * 500_000)]
