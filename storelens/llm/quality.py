@@ -26,6 +26,8 @@ SAMPLE_ROWS = 1000
 WORD_FEATURES = 4096
 KINDS = 64
 DIMENSIONS = 64
+#: Texts described at once: each takes some 200 KB, however short it is.
+BLOCK_ROWS = 500
 NEIGHBOURS = 15
 
 #: Lowest score of a document predicted to be good.
@@ -82,7 +84,7 @@ class NeighbourVotes:
     def fit(cls, texts: list[str], labels: list[int]) -> NeighbourVotes:
         features = Features()
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
-        counts = [features.counts(*text_buffer(part.column(0))) for part in blocks(batch, "text")]
+        counts = [features.counts(*text_buffer(part.column(0))) for part in blocks(batch, "text", most_rows=BLOCK_ROWS)]
         counts = np.concatenate([*counts, np.zeros((0, WORD_FEATURES + KINDS * KINDS), np.float32)])
         weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + np.float32(0.1)
         model = cls(weights, np.eye(counts.shape[1], 1, dtype=np.float32), np.zeros((0, 1), np.float32), np.array(labels, dtype=np.float32))
@@ -131,7 +133,7 @@ def quality_score(spark: SparkSession, model: NeighbourVotes, text: str = "text"
         features = Features()
         for column in columns:
             batch = pa.RecordBatch.from_arrays([column], ["text"])
-            parts = [shared.value.scores(features.counts(*text_buffer(part.column(0)))) for part in blocks(batch, "text")]
+            parts = [shared.value.scores(features.counts(*text_buffer(part.column(0)))) for part in blocks(batch, "text", most_rows=BLOCK_ROWS)]
             yield pa.array(np.concatenate([*parts, np.zeros(0)]).astype(np.float64))
 
     return scored(F.col(text))

@@ -69,13 +69,13 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def blocks(batch: pa.RecordBatch, text: str, limit: int = 4 * BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with at most ``limit`` bytes of text each, or one row."""
+def blocks(batch: pa.RecordBatch, text: str, limit: int = 4 * BLOCK_BYTES, most_rows: int | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most ``limit`` bytes of text and ``most_rows`` rows each, or one row."""
     _, offsets = text_buffer(batch.column(batch.schema.get_field_index(text)))
     start, rows = 0, batch.num_rows
     while start < rows:
         end = int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1
-        end = min(max(end, start + 1), rows)
+        end = min(max(end, start + 1), rows, start + (most_rows or rows))
         yield batch.slice(start, end - start)
         start = end
 
