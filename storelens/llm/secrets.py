@@ -34,6 +34,8 @@ ASSIGNED_LENGTH = 8
 
 #: A value held by so many owners is a copied example.
 EXAMPLE_OWNERS = 5
+#: So is one that several owners hold in so many repositories.
+EXAMPLE_REPOSITORIES = 50
 
 SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
@@ -77,7 +79,11 @@ def candidates(text: Column) -> Column:
 
 
 def copied_examples(found: DataFrame) -> DataFrame:
-    """Values (``value``, owners, repositories) that at least ``EXAMPLE_OWNERS`` owners hold.
+    """Values (``value``, owners, repositories) that are widely copied.
+
+    At least ``EXAMPLE_OWNERS`` owners hold them, or at least two owners in
+    ``EXAMPLE_REPOSITORIES`` repositories together.  What a single owner holds
+    looks live, however often it is there.
 
     ``found`` has columns owner, repository and spans.  A repository belongs
     to its owner, so equal names under two owners are two repositories.  Each
@@ -89,7 +95,7 @@ def copied_examples(found: DataFrame) -> DataFrame:
         values.groupBy("value", "owner", "repository").agg(F.lit(1).alias("one"))
         .groupBy("value", "owner").agg(F.count("repository").alias("repositories"))
         .groupBy("value").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-        .where(F.col("owners") >= EXAMPLE_OWNERS)
+        .where((F.col("owners") >= EXAMPLE_OWNERS) | ((F.col("owners") > 1) & (F.col("repositories") >= EXAMPLE_REPOSITORIES)))
     )
 
 

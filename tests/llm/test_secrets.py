@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from storelens.llm.secrets import find_secrets, redact_secrets
+from storelens.llm.secrets import EXAMPLE_REPOSITORIES, copied_examples, find_secrets, redact_secrets
 
 PATTERNS = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
@@ -71,3 +71,11 @@ def test_redaction_of_long_texts_with_overlaps(spark):
     text = f"{'é' * 5000} {hexes}api_key=abcdefgh1 {'z ' * 5000}token={hexes}!"
     docs = spark.createDataFrame([(1, text, "s")], "doc_id long, text string, source string")
     assert redact_secrets(docs).first().text == f"{'é' * 5000} [SECRET] {'z ' * 5000}[SECRET]!"
+
+
+def test_repositories_take_part(spark):
+    """Made-up values: one in many repositories of two owners, one in as many of a single owner, one in few."""
+    many = range(EXAMPLE_REPOSITORIES)
+    rows = [("a" if i % 2 else "b", i, "copied") for i in many] + [("a", i, "own") for i in many] + [("a", 1, "few"), ("b", 2, "few")]
+    found = spark.createDataFrame([(owner, i, [(0, 0, 9, value)]) for owner, i, value in rows], "owner string, repository int, spans array<struct<start:int,kind:int,end:int,value:string>>")
+    assert [tuple(r) for r in copied_examples(found).collect()] == [("copied", 2, EXAMPLE_REPOSITORIES)]
