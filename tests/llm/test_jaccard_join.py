@@ -49,6 +49,21 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert sorted(map(tuple, near_duplicates(docs).collect())) == brute_force(rows)
 
 
+def test_shingles_are_moved_once_to_find_what_they_share(spark):
+    nodes = spark.createDataFrame([(1, 9, [4, 5]), (2, 9, [5, 6])], "node long, n long, prefix0 array<long>")
+    meetings = jaccard_join._meetings(nodes, "prefix0", 90)
+    assert [(r.node, r.pivots) for r in meetings.orderBy("node").collect()] == [(1, [1]), (2, [1])]
+    plan = meetings._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(shingle") == 1
+
+
+def test_equal_texts_of_a_batch_have_one_prefix(spark):
+    docs = spark.createDataFrame([(i, "one two three four five") for i in range(50)], "doc_id long, text string").coalesce(1)
+    prefixes = jaccard_join._prefixes(docs, 3, 90, jaccard_join.frequent_shingles(docs, 3))
+    assert prefixes.where("size(prefix0) > 0").count() == 1
+    assert sorted(map(tuple, near_duplicates(docs).collect())) == [(i, 3, 0) for i in range(50)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).collect() == []
