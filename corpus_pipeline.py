@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import byte_bpe, decontamination, jaccard_join, language_id, secrets
+from storelens.llm.key_filter import KeyFilter, admitted
 from storelens.llm.storage import stored, stored_alone
 from storelens.sources.tables import read_table
 
@@ -34,10 +35,15 @@ def _with_row_ids(docs: DataFrame) -> DataFrame:
 
 
 def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ids, as in ``_with_row_ids``, are in ``dropped``."""
+    """``docs`` without the rows whose ids, as in ``_with_row_ids``, are in ``dropped``.
+
+    Only rows that a filter takes for dropped ones are joined, so the other texts are not shuffled.
+    """
     ids = dropped.select("doc_id.*").distinct()
-    same = docs["doc_id"].eqNullSafe(ids["doc_id"]) & (F.xxhash64(docs["text"]) == ids["text_hash"])
-    return docs.join(ids, same, "left_anti")
+    suspect = admitted(docs, F.xxhash64("doc_id", F.xxhash64("text")), KeyFilter(ids.select(F.xxhash64("doc_id", "text_hash"))))
+    suspects = docs.where(suspect)
+    same = suspects["doc_id"].eqNullSafe(ids["doc_id"]) & (F.xxhash64(suspects["text"]) == ids["text_hash"])
+    return docs.where(~suspect).unionByName(suspects.join(ids, same, "left_anti"))
 
 
 def _without_repeats(docs: DataFrame) -> DataFrame:
